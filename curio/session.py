@@ -57,3 +57,28 @@ def checkpointed(df, spark: SparkSession | None = None):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Zip this package into the shared folder and add it to every executor's path.
+
+    Needed only where executors do not have the package installed; Python
+    helpers inside tasks (pandas UDFs) import it there.
+    """
+    import os
+    import zipfile
+
+    import curio
+
+    root = os.path.dirname(os.path.abspath(curio.__file__))
+    target = f"{shared_dir(spark)}/curio-package-{uuid.uuid4().hex}"
+    os.makedirs(target, exist_ok=True)
+    path = os.path.join(target, "curio.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(path)
+    return path

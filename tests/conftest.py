@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from curio.session import build_session
+from curio.session import build_session, ship_package
 
 
 def data_root() -> str:
@@ -19,6 +19,7 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="curio-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     yield session
 
 
