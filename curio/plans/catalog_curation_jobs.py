@@ -88,3 +88,19 @@ def slugify_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """A URL-safe slug for every catalogue project."""
     projects = Tables(spark, folder).catalog_projects
     return cc.project_slugs(projects).select(F.col("id").alias("project_id"), "dataset_slug")
+
+
+def curation_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Which projects survive pre-load curation, which step rejects the others,
+    and how many projects, files and bytes that is per repository."""
+    t = Tables(spark, folder)
+    curated = cc.curate_catalog(t.catalog_projects, t.catalog_files)
+    sizes = t.catalog_files.groupBy("project_id").agg(
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes")
+    ).withColumnRenamed("project_id", "id")
+    per = curated.select("id", "repository_id", "dropped_by", "n_files").join(sizes, "id", "left")
+    return per.groupBy("repository_id", F.coalesce("dropped_by", F.lit("kept")).alias("outcome")).agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.sum("n_files").cast("bigint").alias("files"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
