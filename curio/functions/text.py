@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Letters that do not decompose under NFKD, with their ASCII spellings.
 _LATIN_EXTRA = {
@@ -61,19 +62,19 @@ def unescape_value(text: str | None) -> str | None:
     return html.unescape(text)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def html_unescape(s: pd.Series) -> pd.Series:
     """HTML5 entity decoding (named and numeric), one pass."""
     return s.map(unescape_value, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkd(s: pd.Series) -> pd.Series:
     """Unicode compatibility decomposition (NFKD)."""
     return s.map(nfkd_value, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_latin(s: pd.Series) -> pd.Series:
     """Entity decoding followed by Latin-to-ASCII folding."""
     return s.map(fold_latin_value, na_action="ignore")

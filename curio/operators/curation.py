@@ -20,7 +20,8 @@ from curio.functions.paths import asset_class, asset_suffix, slugify, url_path,
 
 log = logging.getLogger(__name__)
 
-_ASSETS = F.coalesce(F.col("assets"), F.array())
+def _assets() -> Column:
+    return F.coalesce(F.col("assets"), F.array())
 
 
 def _suffix(a: Column) -> Column:
@@ -69,15 +70,15 @@ def required_fields_predicate(ds: DataFrame, required_fields: Sequence[str]) ->
     keep = F.lit(True)
     for name in required_fields:
         if name == "has_assets":
-            keep = keep & (F.size(_ASSETS) > 0)
+            keep = keep & (F.size(_assets()) > 0)
         elif name.startswith("assets."):
             attr = name.split(".", 1)[1]
             if attr not in asset_fields:
                 log.warning("unknown asset field %r in required fields: every dataset is dropped", attr)
                 return F.lit(False)
             kind = "bigint" if attr == "size_bytes" else "string"
-            every = F.forall(_ASSETS, lambda a: _non_empty(a[attr], kind))
-            keep = keep & (F.size(_ASSETS) > 0) & every
+            every = F.forall(_assets(), lambda a: _non_empty(a[attr], kind))
+            keep = keep & (F.size(_assets()) > 0) & every
         elif name in types:
             keep = keep & _non_empty(F.col(name), types[name])
         else:
@@ -88,9 +89,9 @@ def required_fields_predicate(ds: DataFrame, required_fields: Sequence[str]) ->
 
 def blocklist_predicate(extra_blocked=(), exempt=(), bypass_with_analysis_data=True) -> Column:
     blocked = blocked_suffixes(extra_blocked, exempt)
-    has_blocked = F.exists(_ASSETS, lambda a: _suffix(a).isin(*blocked))
+    has_blocked = F.exists(_assets(), lambda a: _suffix(a).isin(*blocked))
     if bypass_with_analysis_data:
-        has_analysis = F.exists(_ASSETS, lambda a: _suffix(a).isin(*V.ANALYSIS_SUFFIXES))
+        has_analysis = F.exists(_assets(), lambda a: _suffix(a).isin(*V.ANALYSIS_SUFFIXES))
         return ~has_blocked | has_analysis
     return ~has_blocked
 
@@ -99,19 +100,19 @@ def extensions_predicate(categories=(V.ANALYSIS_DATA,), extra_extensions=()) ->
     allowed = allowed_suffixes(categories, extra_extensions)
     if not allowed:
         return F.lit(False)
-    return F.exists(_ASSETS, lambda a: _suffix(a).isin(*allowed))
+    return F.exists(_assets(), lambda a: _suffix(a).isin(*allowed))
 
 
 def ratio_expr() -> Column:
-    n = F.size(_ASSETS)
-    relevant = F.size(F.filter(_ASSETS, lambda a: a["asset_type"].isin(V.ANALYSIS_DATA, V.PRIMARY_DATA)))
+    n = F.size(_assets())
+    relevant = F.size(F.filter(_assets(), lambda a: a["asset_type"].isin(V.ANALYSIS_DATA, V.PRIMARY_DATA)))
     return F.try_divide(relevant.cast("double"), n.cast("double"))
 
 
 def ratio_predicate(min_primary_ratio=0.5, bypass_with_analysis_data=True) -> Column:
-    keep = (F.size(_ASSETS) > 0) & F.coalesce(ratio_expr() >= F.lit(float(min_primary_ratio)), F.lit(False))
+    keep = (F.size(_assets()) > 0) & F.coalesce(ratio_expr() >= F.lit(float(min_primary_ratio)), F.lit(False))
     if bypass_with_analysis_data:
-        keep = F.exists(_ASSETS, lambda a: F.coalesce(a["asset_type"] == V.ANALYSIS_DATA, F.lit(False))) | keep
+        keep = F.exists(_assets(), lambda a: F.coalesce(a["asset_type"] == V.ANALYSIS_DATA, F.lit(False))) | keep
     return keep
 
 
@@ -123,7 +124,7 @@ def ratio_predicate(min_primary_ratio=0.5, bypass_with_analysis_data=True) -> Co
 def classify_qda_files(ds: DataFrame) -> DataFrame:
     """Overwrite every asset_type by suffix: analysis, primary or additional data."""
     return ds.withColumn(
-        "assets", F.transform(_ASSETS, lambda a: a.withField("asset_type", asset_class(_suffix(a))))
+        "assets", F.transform(_assets(), lambda a: a.withField("asset_type", asset_class(_suffix(a))))
     )
 
 
@@ -139,7 +140,7 @@ def infer_filetypes(ds: DataFrame) -> DataFrame:
     return ds.withColumn(
         "assets",
         F.transform(
-            _ASSETS,
+            _assets(),
             lambda a: a.withField("file_type", F.coalesce(a["file_type"], coarse(a["asset_url"]))),
         ),
     )
@@ -166,7 +167,7 @@ def deduplicate_assets(ds: DataFrame) -> DataFrame:
         flagged = F.zip_with(assets, by_index, lambda a, m: F.when(m["keep"], a))
         return F.filter(flagged, lambda a: a.isNotNull())
 
-    return ds.withColumn("assets", dedup(_ASSETS))
+    return ds.withColumn("assets", dedup(_assets()))
 
 
 def slugify_dataset(ds: DataFrame) -> DataFrame:

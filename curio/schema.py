@@ -62,7 +62,8 @@ DATASET_FIELDS: list[tuple[str, T.DataType]] = [
 
 DATASET = T.StructType([T.StructField(n, t) for n, t in DATASET_FIELDS])
 
-EMPTY_ASSETS = F.array().cast(T.ArrayType(ASSET))
+def empty_assets() -> Column:
+    return F.array().cast(T.ArrayType(ASSET))
 
 
 def typed_null(dtype: T.DataType) -> Column:
