@@ -91,7 +91,8 @@ def collapse_ws(col: Column) -> Column:
 
 def clean_html(col: Column) -> Column:
     """Decode entities first, delete tags without a space, collapse whitespace; '' to null."""
-    decoded = F.when(col.contains("&"), html_unescape(col)).otherwise(col)
+    # Only values with an entity cross into Python; the rest pass as nulls.
+    decoded = F.coalesce(html_unescape(F.when(col.contains("&"), col)), col)
     no_tags = F.regexp_replace(decoded, r"<[^>]*>", "")
     return F.nullif(collapse_ws(no_tags), F.lit(""))
 
@@ -103,7 +104,7 @@ def normalize_for_matching(col: Column) -> Column:
     lower-to-upper boundaries, tags to space, other ASCII punctuation to space,
     whitespace collapsed and trimmed, lower case. Null gives ''.
     """
-    folded = F.when(col.rlike(r"[&\x{80}-\x{10FFFF}]"), fold_latin(col)).otherwise(col)
+    folded = F.coalesce(fold_latin(F.when(col.rlike(r"[&\x{80}-\x{10FFFF}]"), col)), col)
     t = F.translate(folded, "_-", "  ")
     t = F.regexp_replace(t, r"(?<=[a-z])(?=[A-Z])", " ")
     t = F.regexp_replace(t, r"<[^>]+>", " ")

@@ -35,8 +35,19 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables."""
+    """The shared folder the cluster names for checkpoints and written tables.
+
+    In local mode every task runs on this machine, so when the setting is
+    absent a fresh folder on local disk is shared by construction; it is
+    recorded in the session so later jobs reuse it. On a cluster the setting
+    is required.
+    """
     value = spark.conf.get(CHECKPOINT_CONF, None)
+    if not value and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="curio-shared-")
+        spark.conf.set(CHECKPOINT_CONF, value)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach, "
