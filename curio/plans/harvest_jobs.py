@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curio.operators import fields, harvest, relevance
+from curio.operators import fields, harvest, relevance, vectors
 from curio.session import run_dir
 from curio.sources import landed
 from curio.sources.tables import Tables
@@ -213,3 +213,25 @@ def upsert_documents(spark: SparkSession, folder: str, out_dir: str | None = Non
     docs.drop("_key_url").write.mode("overwrite").json(f"{out}/documents")
     back = spark.read.schema(docs.drop("_key_url").schema).json(f"{out}/documents")
     return back.select("source_dataset_id", "source_url", "page_id", "position", "title", "keywords", "persons")
+
+
+# Record vectors ------------------------------------------------------------
+
+
+def nearest_records_to_references(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten most similar record vectors to each positive reference text."""
+    t = Tables(spark, folder)
+    refs = t.reference_texts.filter(F.col("label") == "positive")
+    return vectors.nearest_records(t.record_vectors, refs, k=k)
+
+
+def relevance_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Relevance probability of every record vector from a classifier trained on the references."""
+    t = Tables(spark, folder)
+    model = vectors.train_relevance_classifier(t.reference_texts)
+    return vectors.score_relevance(model, t.record_vectors)
+
+
+def record_vector_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """k-means topic clusters of the record vectors."""
+    return vectors.kmeans(Tables(spark, folder).record_vectors, k=k)
