@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from curio.functions import vocabulary as V
-from curio.functions.text import WS, nfkd
+from curio.functions.text import WS, nfkd, nfkd_all
 
 # Last extension of a path's final segment: a dot that is not the first
 # character of the segment, followed by characters other than '.' and '/';
@@ -78,7 +78,19 @@ def slugify(text: Column) -> Column:
 def safe_filename(name: Column, fallback: str = "file") -> Column:
     """NFKD, then every character other than a letter, digit, '_', '.' or '-'
     to '_', '_' runs collapsed and trimmed; empty gives the fallback."""
-    decomposed = F.when(name.rlike(r"[\x{80}-\x{10FFFF}]"), nfkd(name)).otherwise(name)
+    decomposed = F.coalesce(nfkd(F.when(name.rlike(r"[\x{80}-\x{10FFFF}]"), name)), name)
+    return sanitize_decomposed(decomposed, name, fallback)
+
+
+def safe_filenames(names: Column, fallback: str = "file") -> Column:
+    """`safe_filename` over an array of names, one Python call per array."""
+    has_wide = F.exists(names, lambda n: F.coalesce(n.rlike(r"[\x{80}-\x{10FFFF}]"), F.lit(False)))
+    decomposed = F.coalesce(nfkd_all(F.when(has_wide, names)), names)
+    return F.zip_with(names, decomposed, lambda n, d: sanitize_decomposed(d, n, fallback))
+
+
+def sanitize_decomposed(decomposed: Column, name: Column, fallback: str = "file") -> Column:
+    """The JVM part of `safe_filename`, given the NFKD form of `name`."""
     t = F.regexp_replace(decomposed, r"[^\p{L}\p{N}_.\-]", "_")
     t = F.regexp_replace(t, r"__+", "_")
     t = F.regexp_replace(t, r"^_+|_+$", "")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Letters that do not decompose under NFKD, with their ASCII spellings.
 _LATIN_EXTRA = {
@@ -74,6 +74,12 @@ def nfkd(s: pd.Series) -> pd.Series:
     return s.map(nfkd_value, na_action="ignore")
 
 
+@pandas_udf(ArrayType(StringType()))
+def nfkd_all(s: pd.Series) -> pd.Series:
+    """NFKD of every string in an array (for use outside higher-order functions)."""
+    return s.map(lambda arr: [nfkd_value(x) for x in arr], na_action="ignore")
+
+
 @pandas_udf(StringType())
 def fold_latin(s: pd.Series) -> pd.Series:
     """Entity decoding followed by Latin-to-ASCII folding."""
