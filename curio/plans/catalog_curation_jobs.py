@@ -104,3 +104,12 @@ def curation_funnel(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n_files").cast("bigint").alias("files"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
+
+
+def near_duplicate_titles(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of projects whose title word pairs have Jaccard similarity >= threshold."""
+    from curio.operators.similarity import jaccard_pairs, title_tokens
+
+    projects = Tables(spark, folder).catalog_projects.filter(F.col("title").isNotNull())
+    items = projects.select("id", title_tokens(F.col("title")).alias("tokens"))
+    return jaccard_pairs(items, "id", "tokens", threshold)
