@@ -61,23 +61,26 @@ def incoming_projects(
     download_method: str = V.METHOD_API,
 ) -> DataFrame:
     """Canonical rows as project rows (all columns but id), with their arrival order."""
-    harvested = F.col("is_harvested") if "is_harvested" in ds.columns else F.lit(False)
-    harvested_from = F.col("harvested_from") if "harvested_from" in ds.columns else F.lit(None).cast("string")
+    def opt(name: str, default=None) -> Column:
+        return F.col(name) if name in ds.columns else F.lit(default).cast("string" if default is None else "boolean")
+
+    harvested = opt("is_harvested", False)
+    harvested_from = opt("harvested_from")
     return ds.select(
         F.col("query_string"),
         F.lit(repository_id).cast("int").alias("repository_id"),
         F.lit(repository_url).alias("repository_url"),
         F.col("source_url").alias("project_url"),
-        F.col("version"),
-        F.col("title"),
-        F.col("description"),
-        F.col("language"),
-        F.col("doi"),
-        F.col("upload_date"),
+        opt("version").alias("version"),
+        opt("title").alias("title"),
+        opt("description").alias("description"),
+        opt("language").alias("language"),
+        opt("doi").alias("doi"),
+        opt("upload_date").alias("upload_date"),
         F.lit(download_date).alias("download_date"),
         F.lit(repository_folder).alias("download_repository_folder"),
         F.col("download_project_folder"),
-        F.col("version").alias("download_version_folder"),
+        opt("version").alias("download_version_folder"),
         F.lit(download_method).alias("download_method"),
         F.when(F.coalesce(harvested, F.lit(False)), 1).otherwise(0).cast("int").alias("is_harvested"),
         harvested_from.alias("harvested_from"),

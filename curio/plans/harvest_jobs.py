@@ -235,3 +235,22 @@ def relevance_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def record_vector_clusters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """k-means topic clusters of the record vectors."""
     return vectors.kmeans(Tables(spark, folder).record_vectors, k=k)
+
+
+# HTML listings -------------------------------------------------------------
+
+HTML_SELECTORS = {
+    "list_selector": "div.item",
+    "title_selector": "h2.title",
+    "link_selector": "a.link",
+    "description_selector": "p.desc",
+    "asset_selector": "a.asset",
+}
+
+
+def read_html_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of the landed HTML listing pages, by the listing's element selectors."""
+    from curio.sources.html_listing import read_html_listings as scrape
+
+    out = scrape(Tables(spark, folder).api_pages, **HTML_SELECTORS)
+    return out.select("page_id", "position", "source_url", "title", "description", "query_string", "asset_urls")

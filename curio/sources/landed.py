@@ -145,6 +145,19 @@ def _asset(url: Column, name: Column, size: Column, ftype: Column) -> Column:
     )
 
 
+def as_assets(files: Column, present: list[str]) -> Column:
+    """An array of structs holding some asset fields (`present`) as canonical assets."""
+    return F.transform(
+        F.coalesce(files, F.array()),
+        lambda a: F.struct(
+            *[
+                (a[f.name] if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in ASSET.fields
+            ]
+        ),
+    )
+
+
 # ---------------------------------------------------------------------------
 # zenodo
 # ---------------------------------------------------------------------------
