@@ -172,3 +172,35 @@ def metadata_relevance_filter(
         }
     ).drop("_embedding")
     return decided.withColumn("similarity", F.lit(None).cast("double")).unionByName(judged)
+
+
+# ---------------------------------------------------------------------------
+# Encoders
+# ---------------------------------------------------------------------------
+
+
+def hashing_encoder(dimensions: int = 32):
+    """An offline lexical encoder: hashed word counts of the normalised text,
+    scaled to unit length. A sentence model can be passed to `embed_texts`
+    instead; this one needs no model files and is fully JVM-side."""
+    from pyspark.ml.feature import HashingTF, Normalizer
+    from pyspark.ml.functions import vector_to_array
+
+    def encode(df: DataFrame, text: str, out: str) -> DataFrame:
+        words = df.withColumn("_words", F.filter(F.split(F.col(text), " "), lambda w: w != ""))
+        tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=dimensions).transform(words)
+        unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(tf)
+        return unit.withColumn(out, vector_to_array("_unit", "float32")).drop("_words", "_tf", "_unit")
+
+    return encode
+
+
+def embed_texts(df: DataFrame, encoder=None, text: str = "text", out: str = "embedding") -> DataFrame:
+    """Add a unit-length vector per text with the supplied encoder (hashing by default).
+
+    An encoder is a function (DataFrame, text column, output column) ->
+    DataFrame; a sentence model would be wrapped in an iterator pandas UDF
+    that loads the model once per task.
+    """
+    encoder = encoder or hashing_encoder()
+    return encoder(df, text, out)

@@ -254,3 +254,30 @@ def read_html_listings(spark: SparkSession, folder: str) -> DataFrame:
 
     out = scrape(Tables(spark, folder).api_pages, **HTML_SELECTORS)
     return out.select("page_id", "position", "source_url", "title", "description", "query_string", "asset_urls")
+
+
+def embed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A unit-length vector per zenodo record from its normalised text (offline hashing encoder)."""
+    ds = relevance.normalize_text(zenodo_records(spark, folder))
+    return relevance.embed_texts(ds).select("page_id", "position", "source_dataset_id", "embedding")
+
+
+def build_relevance_centroid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Reference corpus -> vectors -> centroid -> separation check.
+
+    The corpus texts are encoded with the offline encoder, the centroid of
+    the positives is written to the run folder, and the separation of
+    positives from negatives under it is returned.
+    """
+    out = out_dir or run_dir(spark, "build_relevance_centroid")
+    corpus = reference_corpus(spark, folder)
+    vectors_df = relevance.embed_texts(relevance.normalize_text(corpus.withColumn("title", F.col("text"))
+                                                                .withColumn("description", F.lit(None).cast("string"))
+                                                                .withColumn("keywords", F.array().cast("array<string>"))))
+    vectors_df.select("origin", "origin_id", "label", "embedding").write.mode("overwrite").parquet(f"{out}/vectors")
+    stored = spark.read.parquet(f"{out}/vectors")
+    relevance.centroid_table(stored).write.mode("overwrite").parquet(f"{out}/centroid")
+    centroid = [float(r["value"]) for r in spark.read.parquet(f"{out}/centroid").orderBy("dim").collect()]
+    return relevance.centroid_separation(stored, centroid).select(
+        "label", "n", "mean_similarity", "min_similarity", "max_similarity", "overlap"
+    )

@@ -240,3 +240,62 @@ def harvest_html_catalog(spark: SparkSession, folder: str, out_dir: str | None =
     docs.write.mode("overwrite").json(f"{out}/documents")
     stored = spark.read.schema(docs.schema).json(f"{out}/documents")
     return stored.select("source_url", "title", F.size(F.coalesce("asset_urls", F.array())).cast("bigint").alias("assets"))
+
+
+def incremental_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+    """Zenodo pages ingested as a stream, batch by batch, into the catalogue.
+
+    Each micro-batch reads its pages' records, drops ids already seen in
+    earlier batches (kept as state, one folder per batch), excludes known
+    projects, curates, and merges into the projects table written by the
+    previous batch, writing a new version under `catalog/batch=<id>`. The
+    version is written before Spark commits the batch's progress, and a
+    replayed batch rewrites its own folders, so a restart changes nothing.
+    """
+    from curio.streaming.progress import file_stream, latest_progress
+
+    work = work_dir or run_dir(spark, "incremental_ingest")
+    base = Tables(spark, folder).catalog_projects
+    pages = file_stream(spark, folder, "api_pages").filter(F.col("source_name") == "zenodo")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        out = f"{work}/batches/{batch_id}"
+        records = landed.read_zenodo_records(batch)
+        records = harvest.deduplicate_across_queries(records)
+        seen = _read_or_none(s, f"{work}/seen")
+        if seen is not None:
+            seen = seen.filter(F.col("batch") < batch_id).select("source_dataset_id")
+            records = records.join(seen, "source_dataset_id", "left_anti")
+        records.write.mode("overwrite").parquet(f"{out}/records")
+        records = s.read.parquet(f"{out}/records")
+        records.filter(F.col("source_dataset_id").isNotNull()).select("source_dataset_id").write.mode(
+            "overwrite"
+        ).parquet(f"{work}/seen/batch={batch_id}")
+        current = latest_progress(s, f"{work}/catalog", before=batch_id)
+        current = current if current is not None else base
+        repo = REPOSITORIES["zenodo"]
+        fresh = harvest.exclude_known_datasets(records, base, repo[0])
+        kept = curate_records(fresh, out, s, folder, True)
+        kept.write.mode("overwrite").parquet(f"{out}/kept")
+        kept = s.read.parquet(f"{out}/kept")
+        incoming = harvest.incoming_projects(kept, repo[0], repo[1], repo[2], HARVEST_DATE)
+        merged = harvest.upsert_projects(current, incoming).drop("_touched_ord")
+        merged.write.mode("overwrite").parquet(f"{work}/catalog/batch={batch_id}")
+
+    q = pages.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/checkpoint").trigger(
+        availableNow=True
+    ).start()
+    q.awaitTermination()
+    final = latest_progress(spark, f"{work}/catalog")
+    final = final if final is not None else base
+    return final.select("id", "repository_id", "download_project_folder", "version", "project_url", "title")
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
