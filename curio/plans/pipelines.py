@@ -299,3 +299,58 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def run_summary(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str = "run",
+                config_hash: str = "") -> DataFrame:
+    """The manifest row of a zenodo harvest and download run: six counters.
+
+    extracted: records after de-duplication across queries; transformed:
+    those the pre-load curation keeps; loaded: those also kept by the
+    relevance filter and merged; downloaded: successful attempts, an
+    expanded archive counted as its members; failed: files whose last
+    attempt failed; skipped: files left out by the download scope, the size
+    cap or the skip policy. Failures go to their own table.
+    """
+    from curio.operators import archives, downloads
+    from curio.plans import catalog_jobs
+
+    out = out_dir or run_dir(spark, "run_summary")
+    started = dt.datetime.now(dt.timezone.utc)
+    t = Tables(spark, folder)
+    records = harvest.deduplicate_across_queries(landed.read_zenodo_records(t.api_pages))
+    records.write.mode("overwrite").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    staged = curation.curate(records, curation.production_pre_steps())
+    transformed = curation.kept(staged)
+    kept = curate_records(records, out, spark, folder, True)
+
+    outcomes = t.fetch_outcomes
+    ok = downloads.attempt_succeeded(F.col("http_status"), F.col("content_type"), F.col("checksum_sha256"))
+    members = archives.expand_archives(t.archive_members, t.catalog_files)
+    expanded_ids = members.select(F.col("archive_file_id").alias("file_id")).distinct()
+    plain_ok = outcomes.filter(ok).join(expanded_ids, "file_id", "left_anti")
+    last = outcomes.groupBy("file_id").agg(
+        F.max_by(F.struct("asset_url", "error_message", ok.alias("ok")), F.struct("recorded_at", "attempt_id")).alias("l")
+    ).select("file_id", "l.*")
+    failures = last.filter(~F.col("ok")).select("asset_url", F.col("error_message").alias("error"))
+    failures.write.mode("overwrite").parquet(f"{out}/failures")
+
+    scope = catalog_jobs.select_download_scope(spark, folder)
+    unselected = scope.filter(~F.col("selected")).select("project_id")
+    scoped_out = t.catalog_files.join(unselected, "project_id", "left_semi").select(F.col("id").alias("file_id"))
+    capped = catalog_jobs.apply_size_cap(spark, folder).filter(F.col("status") == "FAILED_TOO_LARGE").select("file_id")
+    policy = catalog_jobs.apply_skip_policy(spark, folder).filter(F.col("skip")).select("file_id")
+    skipped = scoped_out.unionByName(capped).unionByName(policy).distinct()
+
+    counts = {
+        "extracted": records.count(),
+        "transformed": transformed.count(),
+        "loaded": kept.count(),
+        "downloaded": plain_ok.count() + members.count(),
+        "failed": spark.read.parquet(f"{out}/failures").count(),
+        "skipped": skipped.count(),
+    }
+    write_manifest(spark, out, "harvest_zenodo", counts, started)
+    row = spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts))
+    return row
