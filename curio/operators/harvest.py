@@ -105,49 +105,51 @@ def last_per_natural_key(incoming: DataFrame) -> DataFrame:
 def upsert_projects(projects: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge incoming project rows into the projects table, last write winning.
 
-    A matched project takes every incoming value, nulls included, and keeps
-    its id; unmatched incoming rows get fresh ids above the current maximum,
-    in arrival order; unmatched current rows stay as they are. Returns the
-    new table with a `_touched_ord` column (null when untouched) naming the
-    incoming row that last wrote each project.
+    Rows with a project folder match on (repository, folder, version), nulls
+    equal; the last such row per key replaces every value of the matched
+    projects, nulls included, and keeps their ids. Rows without a folder then
+    match on project URL, any project not already matched by a folder key;
+    a folder match always takes precedence, which makes merging twice the
+    same as merging once. Unmatched rows become new projects with ids above
+    the current maximum, in arrival order; unmatched current rows stay as
+    they are. Returns the new table with `_touched_ord` (null when
+    untouched) naming the incoming row that wrote each project.
     """
     last = last_per_natural_key(incoming)
     values = [c for c in PROJECT_COLUMNS if c != "id"]
     cur = projects.select(*PROJECT_COLUMNS)
-
     by_folder = last.filter(F.col("download_project_folder").isNotNull()).alias("i")
     by_url = last.filter(F.col("download_project_folder").isNull()).alias("u")
-    c = cur.alias("c")
+
+    key = ["repository_id", "download_project_folder", "version"]
     folder_match = (
         (F.col("c.repository_id") == F.col("i.repository_id"))
         & (F.col("c.download_project_folder") == F.col("i.download_project_folder"))
         & F.col("c.version").eqNullSafe(F.col("i.version"))
     )
-    joined = (
-        c.join(by_folder, folder_match, "left")
-        .join(by_url, F.col("c.project_url") == F.col("u.project_url"), "left")
-    )
-    # The later of the two possible matches wins.
-    use_url = F.col("u._ord").isNotNull() & (F.col("i._ord").isNull() | (F.col("u._ord") > F.col("i._ord")))
-    use_folder = F.col("i._ord").isNotNull() & ~use_url
-    updated = joined.select(
+    step1 = cur.alias("c").join(by_folder, folder_match, "left").select(
         F.col("c.id").alias("id"),
-        *[
-            F.when(use_url, F.col(f"u.{v}")).when(use_folder, F.col(f"i.{v}")).otherwise(F.col(f"c.{v}")).alias(v)
-            for v in values
-        ],
-        F.when(use_url, F.col("u._ord")).when(use_folder, F.col("i._ord")).alias("_touched_ord"),
+        *[F.when(F.col("i._ord").isNotNull(), F.col(f"i.{v}")).otherwise(F.col(f"c.{v}")).alias(v) for v in values],
+        F.col("i._ord").alias("_touched_ord"),
     )
-
-    cur_keys = cur.select("repository_id", "download_project_folder", "version").alias("k")
     new_folder = by_folder.join(
-        cur_keys,
+        cur.select(*key).alias("k"),
         (F.col("k.repository_id") == F.col("i.repository_id"))
         & (F.col("k.download_project_folder") == F.col("i.download_project_folder"))
         & F.col("k.version").eqNullSafe(F.col("i.version")),
         "left_anti",
+    ).select(*values, "_ord")
+
+    # URL rows apply to projects no folder row touched (current ones, by their URL).
+    untouched = step1.filter(F.col("_touched_ord").isNull()).alias("c")
+    url_updated = untouched.join(by_url, F.col("c.project_url") == F.col("u.project_url"), "left").select(
+        F.col("c.id").alias("id"),
+        *[F.when(F.col("u._ord").isNotNull(), F.col(f"u.{v}")).otherwise(F.col(f"c.{v}")).alias(v) for v in values],
+        F.col("u._ord").alias("_touched_ord"),
     )
-    new_url = by_url.join(cur.select("project_url").alias("p"), F.col("u.project_url") == F.col("p.project_url"), "left_anti")
+    targets = untouched.select(F.col("project_url").alias("_url"))
+    new_url = by_url.join(targets, F.col("u.project_url") == F.col("_url"), "left_anti").select(*values, "_ord")
+
     fresh = new_folder.unionByName(new_url)
     base = cur.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     fresh = number_rows(fresh, ["_ord"], name="_n")
@@ -158,7 +160,7 @@ def upsert_projects(projects: DataFrame, incoming: DataFrame) -> DataFrame:
         *[F.col(v) for v in values],
         F.col("_ord").alias("_touched_ord"),
     )
-    return updated.unionByName(created)
+    return step1.filter(F.col("_touched_ord").isNotNull()).unionByName(url_updated).unionByName(created)
 
 
 def child_rows(merged: DataFrame, incoming: DataFrame) -> DataFrame:
