@@ -163,22 +163,24 @@ def upsert_projects(projects: DataFrame, incoming: DataFrame) -> DataFrame:
     return step1.filter(F.col("_touched_ord").isNotNull()).unionByName(url_updated).unionByName(created)
 
 
-def child_rows(merged: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keyword, person and licence rows of every project the merge touched,
-    taken from the incoming row that last wrote it."""
-    last = last_per_natural_key(incoming).select("_ord", "keywords", "persons", "license")
-    touched = merged.filter(F.col("_touched_ord").isNotNull()).select("id", "project_url", F.col("_touched_ord").alias("_ord"))
-    src = touched.join(last, "_ord")
+def child_rows(incoming: DataFrame) -> DataFrame:
+    """Keyword, person and licence rows of every project a merge touches.
+
+    Every last-per-key incoming row either updates or creates a project and
+    sets its project URL, so the child rows come straight from those rows,
+    without waiting for the merge's new ids.
+    """
+    src = last_per_natural_key(incoming).select("project_url", "keywords", "persons", "license")
     kw = src.select(
-        "id", "project_url", F.lit("keyword").alias("kind"),
+        "project_url", F.lit("keyword").alias("kind"),
         F.posexplode(F.coalesce("keywords", F.array().cast("array<string>"))).alias("pos", "value"),
     ).withColumn("role", F.lit(None).cast("string"))
     ps = src.select(
-        "id", "project_url", F.lit("person").alias("kind"),
+        "project_url", F.lit("person").alias("kind"),
         F.posexplode(F.coalesce("persons", F.array().cast("array<struct<name:string,role:string>>"))).alias("pos", "p"),
-    ).select("id", "project_url", "kind", "pos", F.col("p.name").alias("value"), F.col("p.role").alias("role"))
+    ).select("project_url", "kind", "pos", F.col("p.name").alias("value"), F.col("p.role").alias("role"))
     lic = src.filter(F.coalesce(F.col("license") != "", F.lit(False))).select(
-        "id", "project_url", F.lit("license").alias("kind"), F.lit(0).alias("pos"),
+        "project_url", F.lit("license").alias("kind"), F.lit(0).alias("pos"),
         F.col("license").alias("value"), F.lit(None).cast("string").alias("role"),
     )
     return kw.unionByName(ps).unionByName(lic)

@@ -201,9 +201,7 @@ def upsert_projects(spark: SparkSession, folder: str, out_dir: str | None = None
 
 def replace_child_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Keyword, person and licence rows of every project the harvest touched."""
-    incoming = zenodo_incoming(spark, folder)
-    merged = harvest.upsert_projects(Tables(spark, folder).catalog_projects, incoming)
-    return harvest.child_rows(merged, incoming).select("project_url", "kind", "pos", "value", "role")
+    return harvest.child_rows(zenodo_incoming(spark, folder)).select("project_url", "kind", "pos", "value", "role")
 
 
 def upsert_documents(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

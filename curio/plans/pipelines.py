@@ -91,7 +91,7 @@ def merge_into_catalog(
     merged.drop("_touched_ord").write.mode("overwrite").parquet(f"{out}/projects")
     projects = spark.read.parquet(f"{out}/projects")
 
-    children = harvest.child_rows(merged, incoming)
+    children = harvest.child_rows(incoming)
     for kind, name in (("keyword", "keywords"), ("person", "persons"), ("license", "licenses")):
         children.filter(F.col("kind") == kind).drop("kind").write.mode("overwrite").parquet(f"{out}/{name}")
 
