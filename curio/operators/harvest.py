@@ -171,19 +171,25 @@ def child_rows(incoming: DataFrame) -> DataFrame:
     without waiting for the merge's new ids.
     """
     src = last_per_natural_key(incoming).select("project_url", "keywords", "persons", "license")
-    kw = src.select(
-        "project_url", F.lit("keyword").alias("kind"),
-        F.posexplode(F.coalesce("keywords", F.array().cast("array<string>"))).alias("pos", "value"),
-    ).withColumn("role", F.lit(None).cast("string"))
-    ps = src.select(
-        "project_url", F.lit("person").alias("kind"),
-        F.posexplode(F.coalesce("persons", F.array().cast("array<struct<name:string,role:string>>"))).alias("pos", "p"),
-    ).select("project_url", "kind", "pos", F.col("p.name").alias("value"), F.col("p.role").alias("role"))
-    lic = src.filter(F.coalesce(F.col("license") != "", F.lit(False))).select(
-        "project_url", F.lit("license").alias("kind"), F.lit(0).alias("pos"),
-        F.col("license").alias("value"), F.lit(None).cast("string").alias("role"),
+
+    def child(kind: str, pos: Column, value: Column, role: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), pos.cast("int").alias("pos"), value.alias("value"),
+                        role.cast("string").alias("role"))
+
+    none = F.lit(None).cast("string")
+    kids = F.concat(
+        F.transform(F.coalesce("keywords", F.array().cast("array<string>")), lambda k, i: child("keyword", i, k, none)),
+        F.transform(
+            F.coalesce("persons", F.array().cast("array<struct<name:string,role:string>>")),
+            lambda p, i: child("person", i, p["name"], p["role"]),
+        ),
+        F.when(
+            F.coalesce(F.col("license") != "", F.lit(False)),
+            F.array(child("license", F.lit(0), F.col("license"), none)),
+        ).otherwise(F.array().cast("array<struct<kind:string,pos:int,value:string,role:string>>")),
     )
-    return kw.unionByName(ps).unionByName(lic)
+    # One pass over the merged rows: all three kinds come out of one explode.
+    return src.select("project_url", F.explode(kids).alias("c")).select("project_url", "c.*")
 
 
 # ---------------------------------------------------------------------------
