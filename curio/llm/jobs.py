@@ -9,10 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curio.llm import byte_bpe, byte_language, simhash_dedup, token_counts
+from curio.llm import (
+    byte_bpe,
+    byte_language,
+    packing,
+    personal_data,
+    quality_rules,
+    simhash_dedup,
+    token_counts,
+    vector_search,
+)
 from curio.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -97,3 +106,67 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score")
     )
+
+
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack every document into training sequences of 512 to 4,096 tokens.
+
+    Returns one row per piece of a document with its sequence and place in it."""
+    definition = tokenizer_file(WORD_TOKENIZER, tokenizer_dir).decode()
+    docs = read_table(spark, folder, "documents")
+    counted = token_counts.count_tokens(F.col("text"), definition)
+    return packing.pack(docs.select("doc_id", counted.alias("n_tokens")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors of largest inner product for every 50th embedding.
+
+    Components are scaled by 256 and rounded down, so that scores are whole and
+    exact. Returns query_id, rank, vec_id and score."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", vector_search.whole_components(F.col("embedding")).alias("vector")
+    )
+    return vector_search.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find personal data in every document.
+
+    Returns doc_id, the number of e-mail addresses, IP addresses, card and phone
+    numbers in their fixed formats, a digest of these spans, and all spans as
+    kind:start:end with those that the trees add."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.personal_spans(docs, personal_data.train_on(docs))
+
+    def written(kinds) -> Column:
+        return F.array_join(
+            F.concat(
+                *(
+                    F.transform(
+                        f"spans.{kind}", lambda s: F.concat_ws(":", F.lit(kind), s.start, s.end)
+                    )
+                    for kind in kinds
+                )
+            ),
+            ",",
+        )
+
+    return found.select(
+        "doc_id",
+        *(F.size(f"spans.{k}").cast("long").alias(f"n_{k}") for k in personal_data.BASE),
+        F.sha2(written(personal_data.BASE), 256).alias("base_sha256"),
+        written(personal_data.KINDS).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its text and by the record of its source.
+
+    Returns doc_id, the measures, base_failed and kept."""
+    docs = read_table(spark, folder, "documents")
+    # Only the measures go on: texts are not written again.
+    judged = quality_rules.judge(docs.select("doc_id", "source", "text"), carry_text=False)
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *(f"measures.{m}" for m in measures), "base_failed", "kept")
