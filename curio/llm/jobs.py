@@ -8,6 +8,7 @@ environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from curio.llm import (
     simhash_dedup,
     token_counts,
     vector_search,
+    web_archive,
 )
+from curio.session import run_dir
 from curio.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -170,3 +173,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge(docs.select("doc_id", "source", "text"), carry_text=False)
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *(f"measures.{m}" for m in measures), "base_failed", "kept")
+
+
+def page_archive(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every page to WARC files and read the files back.
+
+    Returns page_id, payload_bytes, payload_digest (SHA-1), record_type and
+    refers_to as the archives have them. Files go to `out_dir`, by default a new
+    folder in the shared one."""
+    out_dir = out_dir or run_dir(spark, "page-archive")
+    records = web_archive.archive_records(read_table(spark, folder, "pages"))
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    web_archive.write_archives(records, f"{out_dir}/warc", date).write.parquet(f"{out_dir}/files")
+    files = spark.read.parquet(f"{out_dir}/files")
+    # One archive to a task, however small the list of them is.
+    files = files.repartition(max(1, files.count()), "path")
+    read = web_archive.read_archives(files, data=False)
+    return read.select(
+        "page_id",
+        F.col("bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
