@@ -140,8 +140,8 @@ class BoostedTrees:
     def fit(
         cls, x: np.ndarray, y: np.ndarray, rounds: int = 20, rate: float = 0.4, precision: float = 0.9
     ) -> BoostedTrees:
-        """Boosts on two thirds of the rows. The threshold is the lowest score from
-        which on `precision` of the remaining rows are personal; none if there is none."""
+        """Boosts on two thirds of the rows. The threshold is the lowest score of a
+        personal one among the rest from which on `precision` of them are personal."""
         x, y = np.asarray(x, float), np.asarray(y, float)
         held = np.arange(len(y)) % 3 == 2
         if not len(y) or not 0 < y[~held].sum() < (~held).sum():
@@ -156,16 +156,17 @@ class BoostedTrees:
                 below, at = _best_cut(x, slope, curve, side)
                 leaves = []
                 for leaf in (side & (x[:, below] <= at), side & (x[:, below] > at)):
-                    step = rate * slope[leaf].sum() / (curve[leaf].sum() + 1)
+                    step = round(float(rate * slope[leaf].sum() / (curve[leaf].sum() + 1)), 6)
                     score[leaf] += step
-                    leaves.append(round(float(step), 6))
+                    leaves.append(step)
                 sides.append((below, at, *leaves))
             trees.append((feature, cut, tuple(sides)))
-        order = np.argsort(-score[held], kind="stable")
-        ranked, right = score[held][order], np.cumsum(y[held][order])
-        last_of_tie = np.r_[ranked[1:] != ranked[:-1], True]
-        good = np.flatnonzero((right >= precision * np.arange(1, len(right) + 1)) & last_of_tie)
-        return cls(trees, float(ranked[good[-1]]) - 1e-6 if len(good) else float("inf"))
+        ranked, personal = np.sort(score[held]), np.sort(score[held & (y == 1)])
+        for cut in np.unique(personal):
+            chosen = len(ranked) - np.searchsorted(ranked, cut)
+            if len(personal) - np.searchsorted(personal, cut) >= precision * chosen:
+                return cls(trees, float(cut) - 1e-6)
+        return cls(trees, float("inf"))
 
     def chooses(self, features: list[Column]) -> Column:
         """The trees as one column expression."""

@@ -208,8 +208,9 @@ def near_duplicates(
             simhash(F.col("text"), shingle_words).alias("fingerprint"),
         )
     )
-    first = F.min(F.struct("doc_id", "text_hash")).alias("first")
-    classes = marked.groupBy("fingerprint").agg(first)
+    # A row without an id stands for a group only if no other does.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    classes = marked.groupBy("fingerprint").agg(F.min(place).alias("first"))
     links = linked_fingerprints(classes.select("fingerprint"), max_bits)
     stars = connected_components(links).withColumnRenamed("node", "fingerprint")
     classes = classes.join(stars, "fingerprint", "left").withColumn(
@@ -220,5 +221,5 @@ def near_duplicates(
     return marked.join(classes, "fingerprint").select(
         "doc_id", "text_hash", "fingerprint",
         F.col("leader.doc_id").alias("component_id"),
-        F.struct("doc_id", "text_hash").eqNullSafe(F.col("leader")).alias("representative"),
+        place.eqNullSafe(F.col("leader")).alias("representative"),
     )
