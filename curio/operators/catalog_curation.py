@@ -116,9 +116,9 @@ def limit_survivors(curated: DataFrame, max_items: int, order_col: str = "id") -
 
 def deduplicate_files(files: DataFrame) -> DataFrame:
     """Within each project keep the first file (lowest id) per exact URL; null URLs stay."""
-    w = Window.partitionBy("project_id", "asset_url").orderBy("id")
-    ranked = files.withColumn("_rn", F.row_number().over(w))
-    return ranked.filter(F.col("asset_url").isNull() | (F.col("_rn") == 1)).drop("_rn")
+    named = files.filter(F.col("asset_url").isNotNull())
+    first = named.groupBy("project_id", "asset_url").agg(F.min_by(F.struct(*files.columns), "id").alias("f"))
+    return files.filter(F.col("asset_url").isNull()).unionByName(first.select("f.*"))
 
 
 def infer_file_types(files: DataFrame) -> DataFrame:

@@ -164,13 +164,14 @@ def upsert_projects(projects: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def child_rows(incoming: DataFrame) -> DataFrame:
-    """Keyword, person and licence rows of every project a merge touches.
+    """Keyword, person and licence rows of every project a merge touches, with
+    the order (`_ord`) of the incoming row they come from.
 
     Every last-per-key incoming row either updates or creates a project and
     sets its project URL, so the child rows come straight from those rows,
     without waiting for the merge's new ids.
     """
-    src = last_per_natural_key(incoming).select("project_url", "keywords", "persons", "license")
+    src = last_per_natural_key(incoming).select("_ord", "project_url", "keywords", "persons", "license")
 
     def child(kind: str, pos: Column, value: Column, role: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), pos.cast("int").alias("pos"), value.alias("value"),
@@ -189,7 +190,24 @@ def child_rows(incoming: DataFrame) -> DataFrame:
         ).otherwise(F.array().cast("array<struct<kind:string,pos:int,value:string,role:string>>")),
     )
     # One pass over the merged rows: all three kinds come out of one explode.
-    return src.select("project_url", F.explode(kids).alias("c")).select("project_url", "c.*")
+    return src.select("_ord", "project_url", F.explode(kids).alias("c")).select("_ord", "project_url", "c.*")
+
+
+def replace_children(incoming: DataFrame, merged: DataFrame, current: DataFrame | None) -> DataFrame:
+    """The child table (project_id, kind, pos, value, role) after a merge.
+
+    `merged` is what upsert_projects returned for `incoming`. Projects it touched
+    have exactly the children of the row that wrote them; all others keep those
+    in `current`.
+    """
+    touched = merged.filter(F.col("_touched_ord").isNotNull()).select(
+        F.col("id").alias("project_id"), F.col("_touched_ord").alias("_ord")
+    )
+    columns = ["project_id", "kind", "pos", "value", "role"]
+    new = child_rows(incoming).join(touched, "_ord").select(*columns)
+    if current is None:
+        return new
+    return current.select(*columns).join(touched, "project_id", "left_anti").unionByName(new)
 
 
 # ---------------------------------------------------------------------------
@@ -199,16 +217,16 @@ def child_rows(incoming: DataFrame) -> DataFrame:
 
 def upsert_documents(current: DataFrame | None, ds: DataFrame, source_name: str) -> DataFrame:
     """Whole-document last write wins per (source, source id); a null id falls
-    back to the source URL. `current` documents, when given, come first."""
-    writes = ds.withColumn("_source", F.lit(source_name))
+    back to the source URL. Any new document comes after the `current` ones."""
+    writes = ds.withColumns({"_source": F.lit(source_name), "_rank": F.lit(1)})
     if current is not None:
-        writes = current.unionByName(writes, allowMissingColumns=True)
+        writes = current.withColumn("_rank", F.lit(0)).unionByName(writes, allowMissingColumns=True)
     key_url = F.when(F.col("source_dataset_id").isNull(), F.col("source_url"))
-    cols = writes.columns
+    cols = [c for c in writes.columns if c != "_rank"]
     return (
         writes.withColumn("_key_url", key_url)
         .groupBy("_source", "source_dataset_id", "_key_url")
-        .agg(F.max_by(F.struct(*cols), _order()).alias("d"))
+        .agg(F.max_by(F.struct(*cols), F.struct("_rank", _order().alias("_o"))).alias("d"))
         .select("d.*")
     )
 
@@ -268,8 +286,7 @@ def search_catalog(ds: DataFrame, queries: list[tuple[int, str]]) -> DataFrame:
         hits.append(F.when(pred, F.struct(F.lit(rank).alias("query_rank"), F.lit(q).alias("query_string"))))
     if not hits:
         return ds.limit(0).select("page_id", "position", "source_dataset_id", F.lit(0).alias("query_rank"), F.lit("").alias("query_string"))
-    unique = ds.dropDuplicates(["page_id", "position"])
-    tagged = unique.withColumn("_text", searchable_text(unique)).select(
+    tagged = ds.withColumn("_text", searchable_text(ds)).select(
         "page_id", "position", "source_dataset_id", F.explode(F.array_compact(F.array(*hits))).alias("h")
     )
     return tagged.select("page_id", "position", "source_dataset_id", "h.query_rank", "h.query_string")

@@ -29,7 +29,27 @@ def title_tokens(title: Column) -> Column:
 
 
 def jaccard_pairs(items: DataFrame, id_col: str, tokens_col: str, threshold: float = 0.8) -> DataFrame:
-    """(id_a, id_b, jaccard) for id_a < id_b with Jaccard >= threshold of the token sets."""
+    """(id_a, id_b, jaccard) for id_a < id_b with Jaccard >= threshold of the token sets.
+
+    Equal sets are joined once, under their smallest id, and expanded to all
+    their ids at the end.
+    """
+    members = items.select(
+        F.col(id_col).alias("id"), F.array_sort(tokens_col).alias("tokens")
+    ).filter(F.size("tokens") > 0)
+    distinct = members.groupBy("tokens").agg(F.min("id").alias("class"))
+    members = members.join(distinct, "tokens").select("id", "class")
+    similar = _distinct_set_pairs(distinct, "class", "tokens", threshold)
+    same = distinct.select(F.col("class").alias("id_a"), F.col("class").alias("id_b"), F.lit(1.0).alias("jaccard"))
+    a = members.select(F.col("class").alias("id_a"), F.col("id").alias("a"))
+    b = members.select(F.col("class").alias("id_b"), F.col("id").alias("b"))
+    pairs = similar.unionByName(same).join(a, "id_a").join(b, "id_b")
+    once = (F.col("id_a") != F.col("id_b")) | (F.col("a") < F.col("b"))
+    return pairs.filter(once).select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "jaccard")
+
+
+def _distinct_set_pairs(items: DataFrame, id_col: str, tokens_col: str, threshold: float = 0.8) -> DataFrame:
+    """The same for items whose token sets all differ."""
     t = Fraction(str(threshold))
     num, den = t.numerator, t.denominator
     sets = items.select(F.col(id_col).alias("id"), F.col(tokens_col).alias("tokens")).filter(F.size("tokens") > 0)

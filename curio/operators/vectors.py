@@ -134,7 +134,7 @@ def score_relevance(model, records: DataFrame) -> DataFrame:
 
 def _assign(centres: list[list[float]]):
     """(cluster, squared distance) of the nearest centre; ties to the lower cluster."""
-    best = None
+    found = []
     for j, c in enumerate(centres):
         lit = F.array(*[F.lit(float(x)) for x in c])
         d2 = F.aggregate(
@@ -142,9 +142,8 @@ def _assign(centres: list[list[float]]):
             F.lit(0.0),
             lambda acc, x: acc + x,
         )
-        cand = F.struct(d2.alias("d2"), F.lit(j).alias("cluster"))
-        best = cand if best is None else F.when(cand["d2"] < best["d2"], cand).otherwise(best)
-    return best
+        found.append(F.struct(d2.alias("d2"), F.lit(j).alias("cluster")))
+    return F.array_min(F.array(*found))
 
 
 def kmeans(points: DataFrame, k: int = 3, max_rounds: int = 50) -> DataFrame:
@@ -159,12 +158,13 @@ def kmeans(points: DataFrame, k: int = 3, max_rounds: int = 50) -> DataFrame:
     """
     from pyspark import StorageLevel
 
-    pts = points.filter(F.col("embedding").isNotNull()).select("vector_id", "embedding")
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    known = points.filter(F.col("embedding").isNotNull()).select("vector_id", "embedding")
+    pts = known.persist(StorageLevel.MEMORY_AND_DISK)
     seeds = pts.orderBy("vector_id").limit(k).collect()
     centres = [[float(x) for x in r["embedding"]] for r in seeds]
     if not centres:
-        return pts.select("vector_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance2"))
+        pts.unpersist()
+        return known.select("vector_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance2"))
     dims = len(centres[0])
     before = None  # centres that produced the previous round's assignment
     used = centres
@@ -191,5 +191,6 @@ def kmeans(points: DataFrame, k: int = 3, max_rounds: int = 50) -> DataFrame:
             if r["n"]:
                 moved[int(r["c"])] = [r[f"s{i}"] / r["n"] for i in range(dims)]
         before, centres = used, moved
+    pts.unpersist()
     final = _assign(used)
-    return pts.select("vector_id", final["cluster"].cast("int").alias("cluster"), final["d2"].alias("distance2"))
+    return known.select("vector_id", final["cluster"].cast("int").alias("cluster"), final["d2"].alias("distance2"))

@@ -12,15 +12,16 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curio.functions.paths import last_segment, url_path
 from curio.operators import crawl, curation, dataverse, fields, harvest, merges, relevance
 from curio.session import run_dir
 from curio.sources import landed
-from curio.sources.tables import Tables
+from curio.sources.tables import Tables, read_if_written
 
 FILE_FIELDS = ["asset_url", "local_filename", "size_bytes", "file_type", "download_status", "asset_type"]
 HARVEST_DATE = "2027-01-01T00:00:00+00:00"
@@ -79,26 +80,48 @@ def curate_records(ds: DataFrame, out: str, spark: SparkSession, folder: str, wi
     return curation.curate(kept, [], _post_steps()).drop("dropped_by", "dropped_stage")
 
 
+@dataclass
+class Catalog:
+    """The catalogue's tables. `children` holds keywords, persons and licences by
+    project id; None before any were stored."""
+
+    projects: DataFrame
+    files: DataFrame
+    children: DataFrame | None = None
+
+    @classmethod
+    def stored(cls, spark: SparkSession, out: str) -> Catalog:
+        return cls(*(spark.read.parquet(f"{out}/{t}") for t in ("projects", "files", "children")))
+
+
+def merge_projects(
+    spark: SparkSession, projects: DataFrame, children: DataFrame | None, incoming: DataFrame, out: str
+) -> DataFrame:
+    """Upsert projects and replace their child rows; write both under `out`.
+
+    The stored projects also tell which incoming row wrote them (`_touched_ord`).
+    """
+    harvest.upsert_projects(projects, incoming).write.mode("overwrite").parquet(f"{out}/projects")
+    merged = spark.read.parquet(f"{out}/projects")
+    harvest.replace_children(incoming, merged, children).write.mode("overwrite").partitionBy("kind").parquet(
+        f"{out}/children"
+    )
+    return merged
+
+
 def merge_into_catalog(
-    spark: SparkSession, folder: str, kept: DataFrame, repo: tuple[int, str, str], out: str
+    spark: SparkSession, current: Catalog, kept: DataFrame, repo: tuple[int, str, str], out: str
 ) -> DataFrame:
     """Upsert projects, replace child rows and fold files; write all of them."""
-    t = Tables(spark, folder)
     repo_id, repo_url, repo_folder = repo
     incoming = harvest.incoming_projects(kept, repo_id, repo_url, repo_folder, HARVEST_DATE)
-    harvest.upsert_projects(t.catalog_projects, incoming).write.mode("overwrite").parquet(f"{out}/merged")
-    merged = spark.read.parquet(f"{out}/merged")
-    merged.drop("_touched_ord").write.mode("overwrite").parquet(f"{out}/projects")
-    projects = spark.read.parquet(f"{out}/projects")
-
-    children = harvest.child_rows(incoming)
-    for kind, name in (("keyword", "keywords"), ("person", "persons"), ("license", "licenses")):
-        children.filter(F.col("kind") == kind).drop("kind").write.mode("overwrite").parquet(f"{out}/{name}")
+    merged = merge_projects(spark, current.projects, current.children, incoming, out)
 
     # Files of the kept records, every status reset to UNKNOWN, folded after the current rows.
     touched = merged.filter(F.col("_touched_ord").isNotNull()).select(
         F.col("id").alias("project_id"), F.col("_touched_ord").alias("_ord")
     )
+    asset = F.col("a")
     writes = (
         kept.select(
             F.struct(*[F.col(c) for c in landed.ARRIVAL_ORDER]).alias("_ord"),
@@ -107,27 +130,76 @@ def merge_into_catalog(
         .join(touched, "_ord")
         .select(
             "project_id",
-            F.coalesce(F.nullif(F.col("a.local_filename"), F.lit("")), last_segment(url_path(F.col("a.asset_url")))).alias("file_name"),
-            F.col("a.asset_url").alias("asset_url"),
-            F.col("a.size_bytes").alias("size_bytes"),
+            F.coalesce(
+                F.nullif(asset["local_filename"], F.lit("")), last_segment(url_path(asset["asset_url"]))
+            ).alias("file_name"),
+            asset["file_type"].alias("file_type"),
+            asset["asset_url"].alias("asset_url"),
+            asset["size_bytes"].alias("size_bytes"),
             F.lit("UNKNOWN").alias("status"),
             F.lit(None).cast("string").alias("error_message"),
             merges.write_order(1, None, F.col("_i")).alias("_order"),
         )
     )
-    folded = merges.fold_file_writes(merges.current_file_writes(t.catalog_files).unionByName(writes))
-    folded.write.mode("overwrite").parquet(f"{out}/files")
-    return projects
+    writes = merges.current_file_writes(current.files).unionByName(merges.with_file_ids(writes, current.files))
+    merges.fold_file_writes(writes).write.mode("overwrite").parquet(f"{out}/files")
+    return merged.drop("_touched_ord")
 
 
-def write_manifest(spark: SparkSession, out: str, pipeline_id: str, counts: dict[str, int], started: dt.datetime) -> None:
-    """One JSON manifest row for the run."""
-    config_hash = hashlib.sha256(json.dumps({"pipeline": pipeline_id}, sort_keys=True).encode()).hexdigest()
+def merge_successive_harvests(
+    spark: SparkSession, folder: str, split_at: str = "2025-04-01", out_dir: str | None = None
+) -> DataFrame:
+    """Merge the zenodo pages fetched before `split_at`, then all others, into the
+    catalogue, and show every project that either harvest touched.
+
+    Projects that the second harvest leaves alone keep their keywords, persons and
+    licences from the first. Each harvest writes the tables it ends with."""
+    out = out_dir or run_dir(spark, "merge_successive_harvests")
+    t = Tables(spark, folder)
+    early = F.col("fetched_at") < F.lit(split_at).cast("timestamp")
+    projects, children, touched = t.catalog_projects, None, []
+    for name, pages in (("first", t.api_pages.filter(early)), ("second", t.api_pages.filter(~early))):
+        records = harvest.deduplicate_across_queries(landed.read_zenodo_records(pages))
+        incoming = harvest.incoming_projects(records, *REPOSITORIES["zenodo"], HARVEST_DATE)
+        incoming.write.mode("overwrite").parquet(f"{out}/{name}/incoming")
+        incoming = spark.read.parquet(f"{out}/{name}/incoming")
+        projects = merge_projects(spark, projects, children, incoming, f"{out}/{name}")
+        children = spark.read.parquet(f"{out}/{name}/children")
+        touched.append(projects.filter(F.col("_touched_ord").isNotNull()).select("id"))
+
+    def values(kind: str, value: Column) -> Column:
+        # A project has the few children of one record.
+        rows = F.collect_list(F.when(F.col("kind") == kind, F.struct("pos", value.alias("v"))))
+        return F.transform(F.sort_array(rows), lambda row: row.v)
+
+    person = F.struct(F.col("value").alias("name"), F.col("role"))
+    gathered = children.groupBy(F.col("project_id").alias("id")).agg(
+        values("keyword", F.col("value")).alias("keywords"),
+        values("person", person).alias("persons"),
+        F.max(F.when(F.col("kind") == "license", F.col("value"))).alias("license"),
+    )
+    shown = projects.join(touched[0].union(touched[1]).distinct(), "id").join(gathered, "id", "left")
+    return shown.select(
+        "download_project_folder", "version", "project_url", "title",
+        F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
+        F.coalesce("persons", F.array().cast("array<struct<name:string,role:string>>")).alias("persons"),
+        "license",
+    )
+
+
+def write_manifest(
+    spark: SparkSession, out: str, pipeline_id: str, counts: dict[str, int], started: dt.datetime,
+    run_id: str | None = None, config_hash: str | None = None, ended: dt.datetime | None = None,
+) -> None:
+    """One JSON manifest row for the run. By default the id is the output folder's
+    name, the hash that of the pipeline's name, and the run ends now."""
+    if config_hash is None:
+        config_hash = hashlib.sha256(json.dumps({"pipeline": pipeline_id}, sort_keys=True).encode()).hexdigest()
     row = {
-        "run_id": out.rstrip("/").rsplit("/", 1)[-1],
+        "run_id": run_id or out.rstrip("/").rsplit("/", 1)[-1],
         "pipeline_id": pipeline_id,
         "started_at": started.isoformat(),
-        "ended_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+        "ended_at": (ended or dt.datetime.now(dt.timezone.utc)).isoformat(),
         "config_hash": config_hash,
         "counts": counts,
         "failures": [],
@@ -138,9 +210,8 @@ def write_manifest(spark: SparkSession, out: str, pipeline_id: str, counts: dict
 def _phase(spark, folder, source, records, with_relevance, out):
     started = dt.datetime.now(dt.timezone.utc)
     t = Tables(spark, folder)
-    crawl.validate_landed_pages(t.api_pages.filter(F.col("source_name") == source)).filter(
-        F.col("verdict") != "ok"
-    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    pages = t.api_pages.filter(F.col("source_name") == source)
+    crawl.quarantined_pages(pages, crawl.page_verdicts(pages)).write.mode("overwrite").parquet(f"{out}/quarantine")
     repo = REPOSITORIES[source]
     # The parsed records are written once; every later step reads the stored copy.
     records.write.mode("overwrite").parquet(f"{out}/records")
@@ -149,8 +220,10 @@ def _phase(spark, folder, source, records, with_relevance, out):
     kept = curate_records(fresh, out, spark, folder, with_relevance)
     kept.write.mode("overwrite").parquet(f"{out}/kept")
     kept = spark.read.parquet(f"{out}/kept")
-    projects = merge_into_catalog(spark, folder, kept, repo, out)
-    counts = {"extracted": records.count(), "transformed": fresh.count(), "loaded": kept.count(),
+    projects = merge_into_catalog(spark, Catalog(t.catalog_projects, t.catalog_files), kept, repo, out)
+    loaded = kept.count()
+    irrelevant = spark.read.parquet(f"{out}/rejected").filter("dropped_by = 'metadata_relevance_filter'")
+    counts = {"extracted": records.count(), "transformed": loaded + irrelevant.count(), "loaded": loaded,
               "downloaded": 0, "failed": 0, "skipped": 0}
     write_manifest(spark, out, f"harvest_{source}", counts, started)
     return projects
@@ -247,67 +320,78 @@ def incremental_ingest(spark: SparkSession, folder: str, work_dir: str | None =
 
     Each micro-batch reads its pages' records, drops ids already seen in
     earlier batches (kept as state, one folder per batch), excludes known
-    projects, curates, and merges into the projects table written by the
-    previous batch, writing a new version under `catalog/batch=<id>`. The
-    version is written before Spark commits the batch's progress, and a
+    projects, curates, and merges projects, files and child rows into the
+    tables that the previous batch wrote. The new version is written under
+    `catalog/<batch id>` before Spark commits the batch's progress, and a
     replayed batch rewrites its own folders, so a restart changes nothing.
     """
-    from curio.streaming.progress import file_stream, latest_progress
+    from curio.streaming.progress import file_stream
 
     work = work_dir or run_dir(spark, "incremental_ingest")
-    base = Tables(spark, folder).catalog_projects
+    t = Tables(spark, folder)
+    base = Catalog(t.catalog_projects, t.catalog_files)
     pages = file_stream(spark, folder, "api_pages").filter(F.col("source_name") == "zenodo")
 
+    def version_before(s: SparkSession, batch_id: int | None) -> Catalog:
+        """The tables of the last batch (before `batch_id`), else those at the start."""
+        written = read_if_written(s, f"{work}/seen")
+        if written is None:
+            return base
+        if batch_id is not None:
+            written = written.filter(F.col("batch") < batch_id)
+        last = written.agg(F.max("batch")).first()[0]
+        return base if last is None else Catalog.stored(s, f"{work}/catalog/{last}")
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        out = f"{work}/batches/{batch_id}"
-        records = landed.read_zenodo_records(batch)
-        records = harvest.deduplicate_across_queries(records)
-        seen = _read_or_none(s, f"{work}/seen")
+        out = f"{work}/catalog/{batch_id}"
+        records = harvest.deduplicate_across_queries(landed.read_zenodo_records(batch))
+        seen = read_if_written(s, f"{work}/seen")
         if seen is not None:
             seen = seen.filter(F.col("batch") < batch_id).select("source_dataset_id")
             records = records.join(seen, "source_dataset_id", "left_anti")
         records.write.mode("overwrite").parquet(f"{out}/records")
         records = s.read.parquet(f"{out}/records")
-        records.filter(F.col("source_dataset_id").isNotNull()).select("source_dataset_id").write.mode(
-            "overwrite"
-        ).parquet(f"{work}/seen/batch={batch_id}")
-        current = latest_progress(s, f"{work}/catalog", before=batch_id)
-        current = current if current is not None else base
         repo = REPOSITORIES["zenodo"]
-        fresh = harvest.exclude_known_datasets(records, base, repo[0])
+        fresh = harvest.exclude_known_datasets(records, base.projects, repo[0])
         kept = curate_records(fresh, out, s, folder, True)
         kept.write.mode("overwrite").parquet(f"{out}/kept")
-        kept = s.read.parquet(f"{out}/kept")
-        incoming = harvest.incoming_projects(kept, repo[0], repo[1], repo[2], HARVEST_DATE)
-        merged = harvest.upsert_projects(current, incoming).drop("_touched_ord")
-        merged.write.mode("overwrite").parquet(f"{work}/catalog/batch={batch_id}")
+        merge_into_catalog(s, version_before(s, batch_id), s.read.parquet(f"{out}/kept"), repo, out)
+        # Last, as it names the finished version; the row with a null id marks
+        # batches that brought nothing new.
+        ids = records.select("source_dataset_id").union(s.range(1).select(F.lit(None).cast("string")))
+        ids.write.mode("overwrite").parquet(f"{work}/seen/batch={batch_id}")
 
     q = pages.writeStream.foreachBatch(apply).option("checkpointLocation", f"{work}/checkpoint").trigger(
         availableNow=True
     ).start()
     q.awaitTermination()
-    final = latest_progress(spark, f"{work}/catalog")
-    final = final if final is not None else base
+    final = version_before(spark, None).projects
     return final.select("id", "repository_id", "download_project_folder", "version", "project_url", "title")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
+def downloaded_files(successes: DataFrame, members: DataFrame) -> DataFrame:
+    """A row per successful attempt, but for expanded archives one per member."""
+    archive = members.select(F.col("archive_file_id").alias("file_id"))
+    plain = successes.select("file_id").join(archive, "file_id", "left_anti")
+    return plain.unionAll(archive.join(successes, "file_id", "left_semi"))
 
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+def over_size_cap(files: DataFrame, max_dataset_size_gb: float) -> DataFrame:
+    """Files that the cap left out; not those marked too large for another reason."""
+    over = F.col("project_total_bytes") > int(max_dataset_size_gb * 1024**3)
+    return files.filter(over & (F.col("status") == "FAILED_TOO_LARGE")).select("file_id")
 
-def run_summary(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str = "run",
-                config_hash: str = "") -> DataFrame:
+
+def run_summary(
+    spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str | None = None,
+    config_hash: str | None = None, started: dt.datetime | None = None, ended: dt.datetime | None = None,
+) -> DataFrame:
     """The manifest row of a zenodo harvest and download run: six counters.
 
     extracted: records after de-duplication across queries; transformed:
     those the pre-load curation keeps; loaded: those also kept by the
-    relevance filter and merged; downloaded: successful attempts, an
+    relevance filter and merged; downloaded: successful attempts, those of an
     expanded archive counted as its members; failed: files whose last
     attempt failed; skipped: files left out by the download scope, the size
     cap or the skip policy. Failures go to their own table.
@@ -316,7 +400,7 @@ def run_summary(spark: SparkSession, folder: str, out_dir: str | None = None, ru
     from curio.plans import catalog_jobs
 
     out = out_dir or run_dir(spark, "run_summary")
-    started = dt.datetime.now(dt.timezone.utc)
+    started = started or dt.datetime.now(dt.timezone.utc)
     t = Tables(spark, folder)
     records = harvest.deduplicate_across_queries(landed.read_zenodo_records(t.api_pages))
     records.write.mode("overwrite").parquet(f"{out}/records")
@@ -327,9 +411,7 @@ def run_summary(spark: SparkSession, folder: str, out_dir: str | None = None, ru
 
     outcomes = t.fetch_outcomes
     ok = downloads.attempt_succeeded(F.col("http_status"), F.col("content_type"), F.col("checksum_sha256"))
-    members = archives.expand_archives(t.archive_members, t.catalog_files)
-    expanded_ids = members.select(F.col("archive_file_id").alias("file_id")).distinct()
-    plain_ok = outcomes.filter(ok).join(expanded_ids, "file_id", "left_anti")
+    downloaded = downloaded_files(outcomes.filter(ok), archives.expand_archives(t.archive_members, t.catalog_files))
     last = outcomes.groupBy("file_id").agg(
         F.max_by(F.struct("asset_url", "error_message", ok.alias("ok")), F.struct("recorded_at", "attempt_id")).alias("l")
     ).select("file_id", "l.*")
@@ -339,7 +421,7 @@ def run_summary(spark: SparkSession, folder: str, out_dir: str | None = None, ru
     scope = catalog_jobs.select_download_scope(spark, folder)
     unselected = scope.filter(~F.col("selected")).select("project_id")
     scoped_out = t.catalog_files.join(unselected, "project_id", "left_semi").select(F.col("id").alias("file_id"))
-    capped = catalog_jobs.apply_size_cap(spark, folder).filter(F.col("status") == "FAILED_TOO_LARGE").select("file_id")
+    capped = over_size_cap(catalog_jobs.apply_size_cap(spark, folder, max_dataset_size_gb=1.0), 1.0)
     policy = catalog_jobs.apply_skip_policy(spark, folder).filter(F.col("skip")).select("file_id")
     skipped = scoped_out.unionByName(capped).unionByName(policy).distinct()
 
@@ -347,10 +429,10 @@ def run_summary(spark: SparkSession, folder: str, out_dir: str | None = None, ru
         "extracted": records.count(),
         "transformed": transformed.count(),
         "loaded": kept.count(),
-        "downloaded": plain_ok.count() + members.count(),
+        "downloaded": downloaded.count(),
         "failed": spark.read.parquet(f"{out}/failures").count(),
         "skipped": skipped.count(),
     }
-    write_manifest(spark, out, "harvest_zenodo", counts, started)
+    write_manifest(spark, out, "harvest_zenodo", counts, started, run_id, config_hash, ended)
     row = spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts))
     return row

@@ -35,19 +35,8 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables.
-
-    In local mode every task runs on this machine, so when the setting is
-    absent a fresh folder on local disk is shared by construction; it is
-    recorded in the session so later jobs reuse it. On a cluster the setting
-    is required.
-    """
+    """The shared folder the cluster names for checkpoints and written tables."""
     value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        value = tempfile.mkdtemp(prefix="curio-shared-")
-        spark.conf.set(CHECKPOINT_CONF, value)
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach, "
@@ -71,20 +60,20 @@ def checkpointed(df, spark: SparkSession | None = None):
 
 
 def ship_package(spark: SparkSession) -> str:
-    """Zip this package into the shared folder and add it to every executor's path.
+    """Zip this package and add it to every executor's path.
 
     Needed only where executors do not have the package installed; Python
-    helpers inside tasks (pandas UDFs) import it there.
+    helpers inside tasks (pandas UDFs) import it there. The zip is made beside
+    the driver, which sends it to executors.
     """
     import os
+    import tempfile
     import zipfile
 
     import curio
 
     root = os.path.dirname(os.path.abspath(curio.__file__))
-    target = f"{shared_dir(spark)}/curio-package-{uuid.uuid4().hex}"
-    os.makedirs(target, exist_ok=True)
-    path = os.path.join(target, "curio.zip")
+    path = os.path.join(tempfile.mkdtemp(prefix="curio-package-"), "curio.zip")
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(root):
             for name in names:

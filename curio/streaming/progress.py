@@ -14,19 +14,20 @@ from pyspark.sql import functions as F
 
 from curio.operators import crawl
 from curio.operators.downloads import attempt_succeeded
+from curio.sources.tables import read_if_written
 
 QUERY_KEY = ["pipeline_id", "query_label"]
 
 
-def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the landed Parquet files of one table in `folder`."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 100) -> DataFrame:
+    """A stream over the landed Parquet files of one table in `folder`.
+
+    `{table}*.parquet` may be single files, folders of part files, or both.
+    """
+    folder = folder.rstrip("/")
+    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(f"{folder}/{table}*.parquet")
 
 
 # ---------------------------------------------------------------------------
@@ -66,11 +67,8 @@ def crawl_progress_stream(events: DataFrame, state_dir: str, checkpoint_dir: str
 
 def latest_progress(spark: SparkSession, output_dir: str, before: int | None = None) -> DataFrame | None:
     """The progress table written by the latest batch (before `before`, if given)."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        written = spark.read.parquet(output_dir)
-    except AnalysisException:
+    written = read_if_written(spark, output_dir)
+    if written is None:
         return None
     if before is not None:
         written = written.filter(F.col("batch") < before)
