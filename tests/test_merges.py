@@ -78,7 +78,7 @@ def test_streams_equal_batches_over_folders_and_several_batches(spark, sf01, tmp
     pages = Tables(spark, sf01).api_pages
     for name in ("catalog_projects", "catalog_files", "record_vectors", "reference_texts", "crawl_log"):
         getattr(Tables(spark, sf01), name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
-    early = F.col("page_id") <= pages.agg(F.percentile_approx("page_id", 0.5)).first()[0]
+    early = F.col("page_id") % 2 == 0
     pages.filter(early).write.parquet(f"{tmp_path}/api_pages.parquet")
     work = f"{tmp_path}/work"
     first = pipelines.incremental_ingest(spark, str(tmp_path), work)
