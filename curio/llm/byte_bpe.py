@@ -2,12 +2,11 @@
 
 The vocabulary is compiled into a finite-state transducer that reads one byte
 at a time. A state holds every way the bytes read so far can still continue:
-the unfinished token, the token before it, and the tokens not yet written
-because the continuations disagree on them. States are built when first
+the unfinished token and the token before it. States are built when first
 reached (a lazy subset construction) and forgotten together once there are too
-many, so memory stays bounded on any text. What all continuations agree on is
-written at once; the disagreement never reaches back further than the longest
-vocabulary entry.
+many, so memory stays bounded on any text. Tokens are written at the end of a
+match, in long ones as soon as a bounded lookahead shows that all continuations
+agree on them.
 
 Decoding runs the other way: a state is the unfinished character left by the
 tokens so far, and every (state, token) pair yields finished text.
@@ -26,15 +25,18 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 #: How text is split before merging; merges never cross these matches.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+#: Bytes after which a long match writes the tokens that are settled.
+LOOKAHEAD = 4096
 MAX_STATES = 200_000
-MAX_REMEMBERED = 400_000
+#: Short matches remembered, in each of two generations.
+MAX_REMEMBERED = 150_000
 REMEMBERED_BYTES = 48
 
 
@@ -63,12 +65,16 @@ def merge_by_rank(data: bytes, ranks: dict[bytes, int], parts_left: int = 1) ->
 
 
 class _State:
-    __slots__ = ("paths", "moves", "rest")
+    """`paths` has (unfinished token, token before it); the path with nothing
+    unfinished tells the last token of what was read so far."""
 
-    def __init__(self, paths: tuple):
+    __slots__ = ("paths", "moves", "token", "size")
+
+    def __init__(self, paths: tuple, token: int, size: int):
         self.paths = paths
-        self.moves: dict[int, tuple[_State, tuple[int, ...]]] = {}
-        self.rest = next((held for unfinished, _, held in paths if not unfinished), ())
+        self.token = token
+        self.size = size
+        self.moves: dict[int, _State] = {}
 
 
 class Transducer:
@@ -77,23 +83,16 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
-        self.start = _State(((b"", -1, ()),))
+        #: The two tokens whose join makes each token; None for single bytes.
+        self.halves: dict[int, tuple[int, int] | None] = {}
+        #: Beginnings of tokens, with the token that each one is by merging, or -1.
+        self.prefixes = {token[:n]: -1 for token in ranks for n in range(1, len(token))}
+        for token, rank in ranks.items():
+            parts = merge_by_rank(token, ranks, 2)
+            self.prefixes[token] = rank if len(parts) <= 2 else -1
+            self.halves[rank] = tuple(ranks[p] for p in parts) if len(parts) == 2 else None
+        self.start = _State(((b"", -1),), -1, 0)
         self.states: dict[tuple, _State] = {}
-        self.halves: dict[int, tuple[int, ...] | None] = {}
-
-    def _halves(self, token: int) -> tuple[int, int] | None:
-        """The two tokens whose join makes `token`; None for single bytes."""
-        if token not in self.halves:
-            data = self.bytes_of[token]
-            parts = merge_by_rank(data, self.ranks, 2) if len(data) > 1 else []
-            self.halves[token] = tuple(self.ranks[p] for p in parts) if parts else None
-        return self.halves[token]
-
-    def _stands_alone(self, token: int) -> bool:
-        """Whether merging the bytes of `token` arrives at it."""
-        halves = self._halves(token)
-        return halves is None or len(halves) == 2
 
     def _may_follow(self, last: int, token: int) -> bool:
         """Whether merging leaves the border between the two tokens in place. An
@@ -102,16 +101,15 @@ class Transducer:
         Takes the joins on both sides back, latest first. At each moment the
         tokens at the border must not have formed a pair that was due earlier.
         """
-        if not self._stands_alone(token):
-            return False
         if last < 0:
             return True
-        left, right, due = last, token, len(self.ranks) + 1.0
+        ranks, bytes_of, halves = self.ranks, self.bytes_of, self.halves
+        left, right, due = last, token, len(ranks) + 1.0
         while True:
-            across = self.ranks.get(self.bytes_of[left] + self.bytes_of[right])
+            across = ranks.get(bytes_of[left] + bytes_of[right])
             if across is not None and across < due:
                 return False
-            left_halves, right_halves = self._halves(left), self._halves(right)
+            left_halves, right_halves = halves[left], halves[right]
             if left_halves and (not right_halves or left > right):
                 left, due = left_halves[1], left
             elif right_halves:
@@ -120,22 +118,17 @@ class Transducer:
             else:
                 return True
 
-    def _step(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
-        paths = []
-        for unfinished, last, held in state.paths:
+    def _step(self, state: _State, byte: int) -> _State:
+        paths, last_token, size = [], -1, 0
+        for unfinished, last in state.paths:
             grown = unfinished + bytes((byte,))
-            token = self.ranks.get(grown)
-            if token is not None and self._may_follow(last, token):
-                paths.append((b"", token, (*held, token)))
-            if grown in self.prefixes:
-                paths.append((grown, last, held))
-        agreed = 0
-        for column in zip(*(held for _, _, held in paths)):
-            if len(set(column)) > 1:
-                break
-            agreed += 1
-        written = paths[0][2][:agreed]
-        key = tuple((unfinished, last, held[agreed:]) for unfinished, last, held in paths)
+            token = self.prefixes.get(grown)
+            if token is None:
+                continue
+            if token >= 0 and self._may_follow(last, token):
+                last_token, size = token, len(grown)
+            paths.append((grown, last))
+        key = (*paths, (b"", last_token))
         if len(self.states) >= MAX_STATES:
             for old in self.states.values():
                 old.moves.clear()
@@ -143,23 +136,39 @@ class Transducer:
             self.start.moves.clear()
         following = self.states.get(key)
         if following is None:
-            following = self.states[key] = _State(key)
-        state.moves[byte] = following, written
-        return following, written
+            following = self.states[key] = _State(key, last_token, size)
+        state.moves[byte] = following
+        return following
 
     def encode(self, data: bytes) -> list[int]:
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        state, ids = self.start, []
+        ids: list[int] = []
+        state, ends = self.start, [self.start]
         for byte in data:
-            move = state.moves.get(byte) or self._step(state, byte)
-            state = move[0]
-            if move[1]:
-                ids += move[1]
-        ids += state.rest
+            state = state.moves.get(byte) or self._step(state, byte)
+            ends.append(state)
+            if len(ends) >= LOOKAHEAD:
+                ends = self._write(ends, {len(ends) - 1 - len(p) for p, _ in state.paths}, ids)
+        self._write(ends, {len(ends) - 1}, ids)
         return ids
 
+    @staticmethod
+    def _write(ends: list[_State], starts: set[int], ids: list[int]) -> list[_State]:
+        """Writes the tokens that all of `starts` have behind them, and returns the
+        states from there on."""
+        while len(starts) > 1:
+            last = max(starts)
+            starts = starts - {last} | {last - ends[last].size}
+        at = agreed = starts.pop()
+        tokens = []
+        while at > 0:
+            tokens.append(ends[at].token)
+            at -= ends[at].size
+        ids += reversed(tokens)
+        return ends[agreed:]
+
 
 class TextEncoder:
     """Splits text and encodes each match, remembering short frequent ones."""
@@ -167,20 +176,23 @@ class TextEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
         self.pattern = regex.compile(pattern)
-        self.remembered: dict[str, tuple[int, ...]] = {}
+        self.recent: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def _encode(self, piece: str) -> tuple[int, ...]:
+        found = self.older.get(piece)
+        if found is None:
+            found = tuple(self.transducer.encode(piece.encode()))
+        if len(piece) <= REMEMBERED_BYTES:
+            if len(self.recent) >= MAX_REMEMBERED:
+                self.older, self.recent = self.recent, {}
+            self.recent[piece] = found
+        return found
 
     def append(self, text: str, ids: array) -> None:
-        remembered = self.remembered
         for match in self.pattern.finditer(text):
             piece = match[0]
-            found = remembered.get(piece)
-            if found is None:
-                found = tuple(self.transducer.encode(piece.encode()))
-                if len(piece) <= REMEMBERED_BYTES:
-                    if len(remembered) >= MAX_REMEMBERED:
-                        remembered.clear()
-                    remembered[piece] = found
-            ids.extend(found)
+            ids.extend(self.recent.get(piece) or self._encode(piece))
 
 
 class StreamDecoder:
@@ -243,6 +255,29 @@ def encode_text(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) ->
     return encode(text)
 
 
+def encode_and_decode(text: Column, rank_file: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct (ids, decoded) of each text: its tokens and what they decode to, for
+    checks that need both at once."""
+
+    @F.arrow_udf(
+        StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    )
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _encoder(rank_file, pattern), _decoder(rank_file)
+        for texts in batches:
+            ids, ends, decoded = array("i"), [0], []
+            for value in texts:
+                encoder.append(value.as_py() or "", ids)
+                decoded.append("".join(decoder.decode(ids[ends[-1] :])))
+                ends.append(len(ids))
+            lists = pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32))
+            )
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], names=["ids", "decoded"])
+
+    return both(text)
+
+
 def decode_tokens(ids: Column, rank_file: bytes) -> Column:
     """Text of each array of token ids; null ids give null."""
 

@@ -49,12 +49,12 @@ def token_round_trip(
     tokenizer or the library prove that nothing moved."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
     docs = read_table(spark, folder, "documents")
-    encoded = docs.select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    both = docs.select("doc_id", byte_bpe.encode_and_decode(F.col("text"), ranks).alias("both"))
+    return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_tokens(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("both.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 
