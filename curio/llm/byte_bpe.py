@@ -34,9 +34,9 @@ SPLIT_PATTERN = (
 
 #: Bytes after which a long match writes the tokens that are settled.
 LOOKAHEAD = 4096
-MAX_STATES = 200_000
+MAX_STATES = 350_000
 #: Short matches remembered, in each of two generations.
-MAX_REMEMBERED = 150_000
+MAX_REMEMBERED = 300_000
 REMEMBERED_BYTES = 48
 
 
@@ -202,6 +202,8 @@ class StreamDecoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.moves: dict[tuple, tuple] = {}
+        #: Text of tokens that begin and end between characters.
+        self.whole: dict[int, str] = {}
         self.machine = codecs.getincrementaldecoder("utf-8")("replace")
         self.machine.reset()
         self.fresh = self.machine.getstate()
@@ -210,13 +212,18 @@ class StreamDecoder:
         self.machine.setstate(state)
         text = self.machine.decode(self.bytes_of[token])
         move = self.moves[(state, token)] = self.machine.getstate(), text
+        if state == move[0] == self.fresh:
+            self.whole[token] = text
         return move
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        state, moves = self.fresh, self.moves
+        state, moves, whole, fresh = self.fresh, self.moves, self.whole, self.fresh
         for token in ids:
+            if state is fresh and token in whole:
+                yield whole[token]
+                continue
             move = moves.get((state, token)) or self._step(state, token)
-            state = move[0]
+            state = fresh if move[0] == fresh else move[0]
             if move[1]:
                 yield move[1]
         self.machine.setstate(state)
