@@ -136,6 +136,30 @@ def duplicate_files_by_checksum(outcomes: DataFrame) -> DataFrame:
     return agg.filter(F.col("files") >= 2)
 
 
+def reconcile_downloads(files: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Files on which the catalogue and the recorded attempts disagree, each with the
+    first finding that applies; a file's last successful attempt is its proof."""
+    ok = attempt_succeeded(F.col("http_status"), F.col("content_type"), F.col("checksum_sha256"))
+    attempts = outcomes.groupBy(F.col("file_id").alias("_file")).agg(
+        F.max(F.when(ok, F.struct("recorded_at", "attempt_id", "size_bytes"))).alias("proof")
+    )
+    both = files.select(F.col("id"), "status", F.col("size_bytes").alias("catalog_bytes")).join(
+        attempts, F.col("id") == F.col("_file"), "full"
+    )
+    stored = F.coalesce(F.col("status") == V.SUCCEEDED, F.lit(False))
+    proven = F.col("proof").isNotNull()
+    finding = (
+        F.when(F.col("id").isNull(), F.lit("not_catalogued"))
+        .when(stored & ~proven, F.lit("unproven_success"))
+        .when(~stored & proven, F.lit("missed_success"))
+        .when(stored & (F.col("catalog_bytes") != F.col("proof.size_bytes")), F.lit("size_differs"))
+    )
+    return both.select(
+        F.coalesce("id", "_file").alias("file_id"), finding.alias("finding"), "catalog_bytes",
+        F.col("proof.size_bytes").alias("proof_bytes"),
+    ).filter(F.col("finding").isNotNull())
+
+
 def apply_size_cap(files: DataFrame, max_dataset_size_gb: float | None = 1.0) -> DataFrame:
     """Mark all unfinished files of a project too large when its total exceeds the cap."""
     totals = files.groupBy("project_id").agg(F.sum(F.coalesce("size_bytes", F.lit(0))).alias("project_total_bytes"))

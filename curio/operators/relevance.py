@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from curio.functions import vocabulary as V
 from curio.functions.paths import asset_suffix
 from curio.functions.text import combined_text, normalize_for_matching
+from curio.session import checkpointed
 
 # Largest vector the centroid may have before it is refused as a literal.
 MAX_DIMENSIONS = 65_536
@@ -155,7 +156,8 @@ def metadata_relevance_filter(
 
     `ds` needs `text` and `score` (see `normalize_text`, `keyword_score`).
     """
-    staged = relevance_stage(ds, keep_threshold, drop_threshold, bypass_with_analysis_data)
+    # Saved once, as decided and open rows part ways here.
+    staged = checkpointed(relevance_stage(ds, keep_threshold, drop_threshold, bypass_with_analysis_data))
     decided = staged.filter(F.col("kept").isNotNull())
     open_rows = staged.filter(F.col("kept").isNull())
     first_vec = (

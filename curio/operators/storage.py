@@ -36,7 +36,7 @@ def checksum_files(
         for batch in batches:
             found = []
             for uri in batch.column("path").to_pylist():
-                system, name = _open(uri)
+                system, name = file_system(uri)
                 state = hashlib.new(algo)
                 with system.open_input_stream(name, compression=None) as stream:
                     while chunk := stream.read(chunk_bytes):
@@ -49,8 +49,9 @@ def checksum_files(
     return files.mapInArrow(digest, "path string, size long, checksum string")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """Spark writes local files as file:/..., which names them unescaped."""
-    if uri.startswith("file:"):
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path, and the path in it. Spark writes local files as
+    file:/..., which names them unescaped; a path without a scheme is local too."""
+    if uri.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
     return fs.FileSystem.from_uri(uri)

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curio.operators import fields, harvest, relevance, vectors
 from curio.session import run_dir
-from curio.sources import landed
+from curio.sources import landed, seed_list
 from curio.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -74,6 +74,15 @@ def read_rest_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_static_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The hand-made seed list as canonical records."""
+    ds = seed_list.read_static_records(Tables(spark, folder).seed_datasets)
+    return ds.select(
+        F.col("page_id").alias("seed_id"), "source_dataset_id", "source_url", "title", "description",
+        F.transform("assets", lambda a: a["asset_url"]).alias("asset_urls"), "raw",
+    )
+
+
 def normalize_fields(spark: SparkSession, folder: str) -> DataFrame:
     """REST records with null title, description and owner filled from the raw item."""
     ds = landed.read_rest_records(Tables(spark, folder).api_pages)
@@ -178,6 +187,28 @@ def query_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return harvest.query_overlap(zenodo_records(spark, folder))
 
 
+def search_string_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What each search string finds: datasets, relevant ones, and those of them that no
+    other string finds. Strings that find nothing have a row too."""
+    strings = Tables(spark, folder).api_pages.filter(F.col("source_name") == ZENODO).select("query_string").distinct()
+    records = zenodo_records(spark, folder).filter(F.col("source_dataset_id").isNotNull())
+    hits = relevance_decisions(spark, folder, records)
+    hits = hits.groupBy("source_dataset_id", "query_string").agg(F.bool_or("kept").alias("kept"))
+    # A dataset has at most one row per search string here.
+    dataset = Window.partitionBy("source_dataset_id")
+    hits = hits.withColumns(
+        {"relevant": F.max("kept").over(dataset), "strings": F.count("*").over(dataset)}
+    )
+    counts = hits.groupBy("query_string").agg(
+        F.count("*").alias("found"),
+        F.count_if("relevant").alias("relevant"),
+        F.count_if(F.col("relevant") & (F.col("strings") == 1)).alias("only_here"),
+    )
+    filled = {c: F.coalesce(c, F.lit(0)) for c in ("found", "relevant", "only_here")}
+    shown = strings.join(counts, "query_string", "left").withColumns(filled)
+    return shown.withColumn("relevant_share", F.try_divide(F.col("relevant"), F.col("found")))
+
+
 # Merges --------------------------------------------------------------------
 
 

@@ -17,10 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curio.functions.paths import last_segment, url_path
+from curio.functions import vocabulary as V
+from curio.functions.paths import asset_class, asset_suffix, last_segment, url_path
 from curio.operators import crawl, curation, dataverse, fields, harvest, merges, relevance
 from curio.session import run_dir
-from curio.sources import landed
+from curio.sources import landed, seed_list
 from curio.sources.tables import Tables, read_if_written
 
 FILE_FIELDS = ["asset_url", "local_filename", "size_bytes", "file_type", "download_status", "asset_type"]
@@ -30,6 +31,7 @@ REPOSITORIES = {
     "zenodo": (1, "https://zenodo.example.org", "zenodo"),
     "harvard_dataverse": (2, "https://dataverse.example.edu", "harvard_dataverse"),
     "syracuse_qdr": (3, "https://qdr.example.edu", "syracuse_qdr"),
+    "static_list": (6, "https://portal.example.de", "static_list"),
 }
 
 
@@ -315,6 +317,71 @@ def harvest_html_catalog(spark: SparkSession, folder: str, out_dir: str | None =
     return stored.select("source_url", "title", F.size(F.coalesce("asset_urls", F.array())).cast("bigint").alias("assets"))
 
 
+def harvest_static_catalog(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The seed list merged into the catalogue: datasets with an analysis or primary file.
+
+    Datasets of the same URL are one project with the files of all of them. Writes the
+    new projects and files tables; returns the projects that the list gave or changed."""
+    out = out_dir or run_dir(spark, "harvest_static_catalog")
+    started = dt.datetime.now(dt.timezone.utc)
+    t = Tables(spark, folder)
+    records = seed_list.read_static_records(t.seed_datasets)
+    of_use = F.exists(
+        "assets",
+        lambda a: asset_class(asset_suffix(a["local_filename"], a["asset_url"])).isin(V.ANALYSIS_DATA, V.PRIMARY_DATA),
+    )
+    records.filter(of_use).write.mode("overwrite").parquet(f"{out}/kept")
+    kept = spark.read.parquet(f"{out}/kept")
+    incoming = harvest.incoming_projects(kept, *REPOSITORIES["static_list"], HARVEST_DATE)
+    harvest.upsert_projects(t.catalog_projects, incoming).write.mode("overwrite").parquet(f"{out}/projects")
+    touched = spark.read.parquet(f"{out}/projects").filter(F.col("_touched_ord").isNotNull())
+
+    given = kept.select("source_url", "page_id", F.posexplode("assets").alias("_i", "a")).join(
+        touched.select(F.col("id").alias("project_id"), F.col("project_url").alias("source_url")), "source_url"
+    )
+    none = F.lit(None).cast("string")
+    writes = given.select(
+        "project_id", F.col("a.local_filename").alias("file_name"), none.alias("file_type"),
+        F.col("a.asset_url").alias("asset_url"), F.lit(None).cast("long").alias("size_bytes"),
+        F.lit(V.UNKNOWN).alias("status"), none.alias("error_message"),
+        merges.write_order(1, None, F.col("page_id")).alias("_order"),
+    )
+    writes = merges.current_file_writes(t.catalog_files).unionByName(merges.with_file_ids(writes, t.catalog_files))
+    merges.fold_file_writes(writes).write.mode("overwrite").parquet(f"{out}/files")
+    loaded = kept.count()
+    counts = {"extracted": records.count(), "transformed": loaded, "loaded": loaded, "downloaded": 0, "failed": 0, "skipped": 0}
+    write_manifest(spark, out, "harvest_static_list", counts, started)
+    names = given.groupBy(F.col("project_id").alias("id")).agg(
+        F.sort_array(F.collect_set("a.local_filename")).alias("file_names")
+    )
+    return touched.join(names, "id").select("project_url", "title", "description", "file_names")
+
+
+def screen_dataverse_qdr_harvests(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every dataverse and QDR record with the curation step that rejects it, relevance
+    included. Kept records are written with their files, rejected ones with their step."""
+    out = out_dir or run_dir(spark, "screen_dataverse_qdr_harvests")
+    t = Tables(spark, folder)
+    found = landed.first_per_key(landed.read_dataverse_records(t.api_pages), "source_dataset_id", landed.ARRIVAL_ORDER)
+    sources = (
+        dataverse.attach_file_listings(found, t.detail_pages),
+        dataverse.attach_file_listings(landed.read_qdr_records(t.api_pages), t.detail_pages, dialect="qdr"),
+    )
+    columns = ["source_name", "source_dataset_id", "source_url", "title", "description", "keywords"]
+    one, two = (r.select(*columns, landed.as_assets(F.col("files"), FILE_FIELDS).alias("assets")) for r in sources)
+    steps = [curation.validate_required_fields_step(("source_url", "has_assets")), *curation.production_pre_steps()[1:]]
+    staged = curation.curate(one.unionByName(two), steps).drop("dropped_stage")
+    scored = relevance.keyword_score(relevance.normalize_text(staged))
+    judged = relevance.metadata_relevance_filter(scored, t.record_vectors, relevance.centroid_values(t.reference_texts))
+    step = F.coalesce("dropped_by", F.when(~F.col("kept"), F.lit("metadata_relevance_filter")))
+    judged.select(*columns, "assets", step.alias("dropped_by")).write.mode("overwrite").parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    judged.filter("dropped_by is null").drop("dropped_by").write.mode("overwrite").parquet(f"{out}/kept")
+    verdicts = judged.select("source_name", "source_dataset_id", "dropped_by")
+    verdicts.filter("dropped_by is not null").write.mode("overwrite").parquet(f"{out}/rejected")
+    return verdicts
+
+
 def incremental_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Zenodo pages ingested as a stream, batch by batch, into the catalogue.
 
