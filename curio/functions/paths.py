@@ -60,11 +60,6 @@ def last_segment(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def text_after_last_dot(name: Column) -> Column:
-    """Text after the last '.', or null when there is no dot."""
-    return F.when(name.contains("."), F.regexp_extract(name, r"\.([^.]*)$", 1))
-
-
 def slugify(text: Column) -> Column:
     """Trim, lower-case, keep ASCII letters, digits, hyphens and whitespace,
     whitespace runs to '-', hyphens trimmed from both ends."""

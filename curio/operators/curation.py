@@ -266,12 +266,3 @@ def curate(ds: DataFrame, pre_steps: Sequence[Step], post_steps: Sequence[Step]
 
 def kept(curated: DataFrame) -> DataFrame:
     return curated.filter(F.col("dropped_by").isNull()).drop("dropped_by", "dropped_stage")
-
-
-def rejected(curated: DataFrame) -> DataFrame:
-    return curated.filter(F.col("dropped_by").isNotNull())
-
-
-def apply_steps(ds: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Run steps as plain filters and transforms (the kept rows only)."""
-    return kept(curate(ds, steps))

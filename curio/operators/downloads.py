@@ -239,16 +239,19 @@ def apply_skip_policy(
     )
 
 
+def pending_projects(projects: DataFrame, files: DataFrame) -> DataFrame:
+    """Projects with an unfinished file that has a URL."""
+    unfinished = files.filter(F.col("asset_url").isNotNull() & ~F.coalesce(F.col("status") == V.SUCCEEDED, F.lit(False)))
+    return projects.join(unfinished.select(F.col("project_id").alias("id")), "id", "left_semi")
+
+
 def pending_downloads(projects: DataFrame, files: DataFrame, repository_id: int | None = None) -> DataFrame:
     """Projects with an unfinished file, re-nested with all their downloadable files.
 
     Files are filtered to pending projects before they are gathered, and
     the gathered list holds only the five queue fields.
     """
-    unfinished = files.filter(
-        F.col("asset_url").isNotNull() & ~F.coalesce(F.col("status") == V.SUCCEEDED, F.lit(False))
-    ).select(F.col("project_id").alias("id")).distinct()
-    pending = projects.join(unfinished, "id", "left_semi")
+    pending = pending_projects(projects, files)
     if repository_id is not None:
         pending = pending.filter(F.col("repository_id") == repository_id)
     downloadable = files.filter(F.coalesce(F.col("asset_url"), F.lit("")) != "").join(
@@ -305,17 +308,18 @@ def format_size(total: Column) -> Column:
     return F.when(F.coalesce(total, F.lit(0)) <= 0, F.lit("unknown")).otherwise(out.otherwise(F.lit(None)))
 
 
-def volume_summary(pending: DataFrame, restricted_hosts: Sequence[str] = ("dataverse.example.edu",)) -> DataFrame:
+def volume_summary(
+    projects: DataFrame, files: DataFrame, restricted_hosts: Sequence[str] = ("dataverse.example.edu",)
+) -> DataFrame:
     """Datasets, files, bytes and restricted files a download would touch, as one row."""
-    per = pending.select(
-        F.size("files").alias("n"),
-        F.aggregate("files", F.lit(0).cast("bigint"), lambda acc, f: acc + F.coalesce(f["size_bytes"], F.lit(0))).alias("b"),
-        F.size(F.filter("files", lambda f: url_host(f["asset_url"]).isin(*restricted_hosts))).alias("r"),
-    )
-    agg = per.agg(
-        F.count(F.lit(1)).alias("datasets"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("files"),
-        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("total_bytes"),
-        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("restricted_files"),
+    pending = pending_projects(projects, files).select(F.col("id").alias("project_id"))
+    touched = files.filter(F.coalesce(F.col("asset_url") != "", F.lit(False))).join(pending, "project_id", "left_semi")
+    # Both sides are single rows.
+    agg = pending.agg(F.count("*").alias("datasets")).crossJoin(
+        touched.agg(
+            F.count("*").alias("files"),
+            F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("total_bytes"),
+            F.count_if(url_host(F.col("asset_url")).isin(*restricted_hosts)).alias("restricted_files"),
+        )
     )
     return agg.withColumn("size_label", format_size(F.col("total_bytes")))

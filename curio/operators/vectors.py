@@ -44,7 +44,8 @@ def _reference_matrix(references: DataFrame, id_col: str) -> tuple[np.ndarray, n
 
 def nearest_records(records: DataFrame, references: DataFrame, k: int = 10, ref_id: str = "text_id") -> DataFrame:
     """For each reference, the k records of highest dot product (ties by lower
-    vector_id), ranked from 1.
+    vector_id), ranked from 1. Records without a vector take no part; one of another
+    length than the references' ends the job.
 
     Each task keeps only its own k best per reference; the global ranking then
     sees k rows per reference and task.
@@ -75,7 +76,9 @@ def nearest_records(records: DataFrame, references: DataFrame, k: int = 10, ref_
                 }
             )
 
-    usable = records.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dims))
+    other = F.concat(F.lit(f"expected {dims} values in the vector of record "), F.col("vector_id"))
+    vector = F.when(F.size("embedding") == dims, F.col("embedding")).otherwise(F.raise_error(other))
+    usable = records.filter(F.col("embedding").isNotNull()).withColumn("embedding", vector)
     partial = usable.select("vector_id", "embedding").mapInPandas(partial_top, _NEAREST)
     w = Window.partitionBy("text_id").orderBy(F.col("similarity").desc(), F.col("vector_id").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -113,7 +113,7 @@ def union_work_queue(spark: SparkSession, folder: str, repository_id: int = 1) -
     t = Tables(spark, folder)
     projects = t.catalog_projects
     collected = projects.filter(F.col("repository_id") == repository_id).select(F.col("id").alias("project_id"))
-    pending = downloads.pending_downloads(projects, t.catalog_files)
+    pending = downloads.pending_projects(projects, t.catalog_files).select(F.col("id").alias("project_id"))
     return downloads.union_work_queue(collected, pending).select("seq", "project_id", "origin")
 
 
@@ -129,8 +129,7 @@ def select_download_scope(
 def volume_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Datasets, files and bytes that the pending downloads would touch."""
     t = Tables(spark, folder)
-    pending = downloads.pending_downloads(t.catalog_projects, t.catalog_files)
-    return downloads.volume_summary(pending)
+    return downloads.volume_summary(t.catalog_projects, t.catalog_files)
 
 
 # Cleaning ------------------------------------------------------------------

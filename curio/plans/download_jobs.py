@@ -60,8 +60,7 @@ def download_phase(
     requested, those over the cap are marked in the table."""
     spark = projects.sparkSession
     # Only ids are queued: a wide project's files are never gathered into one row.
-    open_files = files.filter(F.col("asset_url").isNotNull() & ~F.coalesce(F.col("status") == V.SUCCEEDED, F.lit(False)))
-    pending = projects.select(F.col("id").alias("project_id")).join(open_files, "project_id", "left_semi")
+    pending = downloads.pending_projects(projects, files).select(F.col("id").alias("project_id"))
     queue = downloads.union_work_queue(pending.limit(0), pending)
     scope = downloads.select_download_scope(queue, percentage == 100, percentage, exact_count)
     scoped = files.join(scope.filter("selected").select("project_id"), "project_id", "left_semi")

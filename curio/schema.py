@@ -1,9 +1,7 @@
-"""Canonical schemas of the nested `datasets` table and the catalogue tables."""
+"""Types of nested dataset records and columns of the catalogue's projects table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ASSET = T.StructType(
@@ -23,87 +21,9 @@ ASSET = T.StructType(
 
 PERSON = T.StructType([T.StructField("name", T.StringType()), T.StructField("role", T.StringType())])
 
-# Columns of one canonical dataset record, in order. `seq` is the arrival
-# order of the record; (page_id, position) locate it in its landed page.
-DATASET_FIELDS: list[tuple[str, T.DataType]] = [
-    ("seq", T.LongType()),
-    ("page_id", T.LongType()),
-    ("position", T.IntegerType()),
-    ("source_name", T.StringType()),
-    ("source_dataset_id", T.StringType()),
-    ("source_url", T.StringType()),
-    ("title", T.StringType()),
-    ("description", T.StringType()),
-    ("doi", T.StringType()),
-    ("license", T.StringType()),
-    ("query_rank", T.IntegerType()),
-    ("query_string", T.StringType()),
-    ("repository_id", T.IntegerType()),
-    ("repository_url", T.StringType()),
-    ("version", T.StringType()),
-    ("language", T.StringType()),
-    ("upload_date", T.StringType()),
-    ("download_date", T.StringType()),
-    ("download_repository_folder", T.StringType()),
-    ("download_project_folder", T.StringType()),
-    ("download_version_folder", T.StringType()),
-    ("download_method", T.StringType()),
-    ("is_harvested", T.BooleanType()),
-    ("harvested_from", T.StringType()),
-    ("keywords", T.ArrayType(T.StringType())),
-    ("persons", T.ArrayType(PERSON)),
-    ("year", T.IntegerType()),
-    ("owner_name", T.StringType()),
-    ("owner_email", T.StringType()),
-    ("assets", T.ArrayType(ASSET)),
-    ("raw", T.StringType()),
-    ("dataset_slug", T.StringType()),
-]
-
-DATASET = T.StructType([T.StructField(n, t) for n, t in DATASET_FIELDS])
-
-def empty_assets() -> Column:
-    return F.array().cast(T.ArrayType(ASSET))
-
-
-def typed_null(dtype: T.DataType) -> Column:
-    return F.lit(None).cast(dtype)
-
-
-def conform_datasets(df: DataFrame, keep_extra: bool = False) -> DataFrame:
-    """Add missing canonical columns as typed nulls (arrays as empty) and order them."""
-    cols = []
-    present = set(df.columns)
-    for name, dtype in DATASET_FIELDS:
-        if name in present:
-            cols.append(F.col(name).cast(dtype).alias(name))
-        elif isinstance(dtype, T.ArrayType):
-            cols.append(F.array().cast(dtype).alias(name))
-        else:
-            cols.append(typed_null(dtype).alias(name))
-    if keep_extra:
-        names = {n for n, _ in DATASET_FIELDS}
-        cols += [F.col(c) for c in df.columns if c not in names]
-    return df.select(*cols)
-
-
-def make_asset(**fields: Column) -> Column:
-    """An asset struct with the given fields set and the rest null."""
-    parts = []
-    for f in ASSET.fields:
-        value = fields.get(f.name)
-        parts.append((value if value is not None else typed_null(f.dataType)).cast(f.dataType).alias(f.name))
-    return F.struct(*parts)
-
-
 PROJECT_COLUMNS = [
     "id", "query_string", "repository_id", "repository_url", "project_url", "version", "title",
     "description", "language", "doi", "upload_date", "download_date",
     "download_repository_folder", "download_project_folder", "download_version_folder",
     "download_method", "is_harvested", "harvested_from",
 ]
-
-FILE_COLUMNS = [
-    "id", "project_id", "file_name", "file_type", "asset_url", "size_bytes", "status",
-    "error_message",
-]

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from curio.operators import vectors
 from curio.plans import harvest_jobs as H
 
 
@@ -34,6 +35,15 @@ def test_nearest_records_match_brute_force(spark, folder):
     assert got == want
 
 
+def test_a_vector_of_another_length_is_not_passed_over(spark):
+    references = spark.createDataFrame([(1, [1.0, 0.0])], "text_id int, embedding array<float>")
+    records = spark.createDataFrame([(1, [1.0, 0.0]), (2, None)], "vector_id long, embedding array<float>")
+    assert [r.vector_id for r in vectors.nearest_records(records, references).collect()] == [1]
+    longer = records.union(spark.createDataFrame([(3, [1.0, 0.0, 0.0])], records.schema))
+    with pytest.raises(Exception, match="vector of record 3"):
+        vectors.nearest_records(longer, references).collect()
+
+
 def test_classifier_reaches_the_penalised_optimum(spark, folder):
     ref = _load(folder, "reference_texts")
     x = np.stack(ref.embedding.map(lambda e: np.asarray(e, dtype=np.float64)))
