@@ -31,10 +31,11 @@ def _rows(docs: DataFrame) -> Column:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those without a letter go. The network learns from
-    the documents that name their language."""
+    the documents that name their language. If none does, the language of the others
+    stays unknown, which is no reason to drop them."""
     net = byte_language.train_on(docs)
     found = docs.select(_rows(docs), byte_language.predict_language(F.col("text"), net).alias("found"))
-    return found.where(F.col("found.lang") != byte_language.UNDETERMINED).select("row.*")
+    return found.where(~F.col("found.lang").eqNullSafe(byte_language.UNDETERMINED)).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

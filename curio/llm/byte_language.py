@@ -102,8 +102,9 @@ class ByteConvNet:
                     v += 0.001 * (slope * slope - v)
                     value -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """Language and probability per text; `und` and 0 where there is no letter.
+    def predict(self, texts: list[str | None]) -> list[tuple[str | None, float]]:
+        """Language and probability per text; `und` and 0 where there is no letter,
+        None and 0 for all other texts if the network has learnt no language.
         Windows of several short texts go through the network together."""
         totals = np.zeros((len(texts), len(self.languages)))
         owners, blocks, weights = [], [], []
@@ -113,9 +114,11 @@ class ByteConvNet:
             np.add.at(totals, np.concatenate(owners), shares * np.concatenate(weights)[:, None])
             owners.clear(), blocks.clear(), weights.clear()
 
-        known = [bool(self.languages and text and _LETTER.search(text)) for text in texts]
+        lettered = [bool(text and _LETTER.search(text)) for text in texts]
+        if not self.languages:
+            return [(None if has_letter else UNDETERMINED, 0.0) for has_letter in lettered]
         for i, text in enumerate(texts):
-            for windows, sizes in window_blocks(text.encode()) if known[i] else ():
+            for windows, sizes in window_blocks(text.encode()) if lettered[i] else ():
                 owners.append(np.full(len(sizes), i))
                 blocks.append(windows)
                 weights.append(sizes)
@@ -127,7 +130,7 @@ class ByteConvNet:
             (self.languages[total.argmax()], min(1.0, float(total.max() / total.sum())))
             if has_letter
             else (UNDETERMINED, 0.0)
-            for total, has_letter in zip(totals, known)
+            for total, has_letter in zip(totals, lettered)
         ]
 
 
@@ -178,7 +181,7 @@ def train_on(labelled: DataFrame, per_language: int = 300, characters: int = 102
 
 
 def predict_language(text: Column, net: ByteConvNet) -> Column:
-    """Struct (lang, score) for each whole text."""
+    """Struct (lang, score) for each whole text, as ByteConvNet.predict gives them."""
 
     @F.arrow_udf(
         StructType([StructField("lang", StringType()), StructField("score", DoubleType())])

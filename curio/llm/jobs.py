@@ -96,7 +96,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents whose crc32 of the id has remainder 2 by 4 are held out of the
     training, so that accuracy can be measured on them. Returns doc_id, held_out,
-    lang_pred (`und` without a letter) and score."""
+    lang_pred (`und` without a letter, null if no document names a language) and score."""
     docs = read_table(spark, folder, "documents")
     remainder = F.crc32(F.col("doc_id").cast("string")) % 4
     held_out = F.coalesce(remainder == 2, F.lit(False))

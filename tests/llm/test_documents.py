@@ -125,6 +125,12 @@ def test_language_of_held_out_texts(spark):
     assert net.predict([None, "", "12 !?", "x"])[:3] == [("und", 0.0)] * 3
 
 
+def test_an_unlabelled_corpus_loses_only_texts_without_a_letter(spark):
+    rows = [(1, "plain words", None), (2, "12 !?", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
+
+
 def test_stages_keep_columns_and_bear_odd_and_empty_tables(spark):
     clean = " ".join(f"wort{i} and" for i in range(60))
     rows = [(1, clean, "en", "s", 1, 5), (2, clean, None, None, None, 6), (3, None, "en", "s", 0, 7), (None, clean[9:], "en", "t", 1, 8)]
