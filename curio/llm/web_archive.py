@@ -54,17 +54,20 @@ def archive_records(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFra
             F.ceil(F.col("size") / chunk_bytes)
         ),
     )
+    # Keeps the chunks of repeated rows apart.
+    records = records.withColumn("row", F.monotonically_increasing_id())
     data = F.when(
         F.col("refers_to").isNull(),
         F.substring("payload", F.col("chunk") * chunk_bytes + 1, F.lit(chunk_bytes)),
     )
     return (
         records.select(
-            "page_id", "url", "digest", "size", "refers_to", "payload",
+            "row", "page_id", "url", "digest", "size", "refers_to", "payload",
             F.explode(F.sequence(F.lit(0), (F.col("chunks") - 1).cast("int"))).alias("chunk"),
         )
-        .select("page_id", "url", "digest", "size", "refers_to", "chunk", data.alias("data"))
-        .sortWithinPartitions("page_id", "digest", "chunk")
+        .select("row", "page_id", "url", "digest", "size", "refers_to", "chunk", data.alias("data"))
+        .sortWithinPartitions("page_id", "digest", "row", "chunk")
+        .drop("row")
     )
 
 

@@ -28,6 +28,16 @@ def test_oversized_payloads_travel_in_chunks(spark, tmp_path):
     assert rows[0].digest == hashlib.sha1(b"abcdefghij" * 40).hexdigest()
 
 
+def test_repeated_rows_become_whole_records(spark, tmp_path):
+    html = "abcdefghij" * 100
+    pages = spark.createDataFrame([(1, "u", html)] * 3, "page_id long, url string, html string").coalesce(1)
+    records = web_archive.archive_records(pages, chunk_bytes=300)
+    files = web_archive.write_archives(records, f"file://{tmp_path}/warc", "2024-01-01T00:00:00Z")
+    kept = spark.createDataFrame(files.collect(), files.schema)
+    rows = web_archive.read_archives(kept, data=False).collect()
+    assert [(r.bytes, r.digest) for r in rows] == [(1000, hashlib.sha1(html.encode()).hexdigest())] * 3
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = np.round(draw.normal(size=(700, 12)), 1)
