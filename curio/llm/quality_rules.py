@@ -4,9 +4,9 @@ All measures are column expressions over the whole text. A document's shares of
 symbols and repeated lines are compared with limits. Failures are summed per
 host, and each host's failure rate is drawn towards that of all hosts by a beta
 prior estimated from the hosts themselves, so that a host with few documents is
-not judged by one of them. On a host with a bad record a document may not exceed
-a limit at all; elsewhere only gross excess removes it. A document within all
-limits is kept wherever it comes from.
+not judged by one of them. Only on a host whose record is clearly better than
+that of all hosts may a document exceed a limit, short of gross excess. A document
+within all limits is kept wherever it comes from.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ SYMBOL_LIMIT = 0.10
 LINE_LIMIT = 0.30
 #: How far a document may exceed a limit on a host of good record.
 GROSS = 2.0
-#: Failure rate, after shrinking, from which a host's record is bad.
-BAD_RECORD = 0.5
+#: A host's record is good if its failure rate, after shrinking and with CERTAINTY
+#: standard deviations on top, is below this share of the mean rate of all hosts.
+GOOD_RECORD = 0.5
+CERTAINTY = 2.0
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -130,7 +132,7 @@ def _excess() -> Column:
 
 
 def host_records(measures: DataFrame, host: str) -> DataFrame:
-    """Per host: failures, documents and the shrunk failure rate.
+    """Per host: failures, documents, the shrunk failure rate and whether the record is good.
 
     The prior's mean and strength come from the mean and variance of the hosts'
     own rates (method of moments), each host weighing as much as any other."""
@@ -151,8 +153,13 @@ def host_records(measures: DataFrame, host: str) -> DataFrame:
     shrunk = (F.col("failed") + F.col("mean") * F.col("strength")) / (
         F.col("documents") + F.col("strength")
     )
+    deviation = F.sqrt(
+        F.col("rate") * (1 - F.col("rate")) / (F.col("documents") + F.col("strength") + 1)
+    )
+    good = F.col("rate") + CERTAINTY * deviation < GOOD_RECORD * F.col("mean")
     # The prior is a single row.
-    return hosts.crossJoin(F.broadcast(prior)).select(host, "failed", "documents", shrunk.alias("rate"))
+    rated = hosts.crossJoin(F.broadcast(prior)).withColumn("rate", shrunk)
+    return rated.select(host, "failed", "documents", "rate", good.alias("good"))
 
 
 def judge(
@@ -169,15 +176,13 @@ def judge(
     rows = measured(docs, text).withColumn(key, F.coalesce(F.col(host), F.lit("")))
     (rows if carry_text else rows.drop(text)).write.parquet(f"{folder}/measured")
     rows = spark.read.parquet(f"{folder}/measured")
-    host_records(rows, key).where(F.col("rate") > BAD_RECORD).select(key).write.parquet(
-        f"{folder}/bad-hosts"
-    )
+    host_records(rows, key).where("good").select(key).write.parquet(f"{folder}/good-hosts")
     # Read back, the list has a known size, by which Spark picks the join.
-    bad = spark.read.parquet(f"{folder}/bad-hosts").withColumn(f"{key}_bad", F.lit(True))
-    allowance = F.when(F.col(f"{key}_bad"), 1.0).otherwise(GROSS)
+    good = spark.read.parquet(f"{folder}/good-hosts").withColumn(f"{key}_good", F.lit(True))
+    allowance = F.when(F.col(f"{key}_good"), GROSS).otherwise(1.0)
     return (
-        rows.join(bad, key, "left")
+        rows.join(good, key, "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~base_failed() & (_excess() <= allowance))
-        .drop(key, f"{key}_bad")
+        .drop(key, f"{key}_good")
     )

@@ -82,6 +82,16 @@ def test_a_bad_host_loses_doubtful_documents_and_keeps_clean_ones(spark):
     assert kept["good", doubtful] and not kept["bad", doubtful] and not kept["bad", "few words"]
 
 
+def test_only_a_clearly_better_host_may_exceed_a_limit(spark):
+    clean = " ".join(f"w{i}" for i in range(40))
+    doubtful = clean + " " + "#" * 16
+    rows = [(host, text) for host in "abc" for text in ["few words"] * 20 + [clean] * 79 + [doubtful]]
+    rows += [("best", clean)] * 199 + [("best", doubtful), ("new", doubtful), ("small", clean)]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "source string, text string"))
+    kept = {r.source for r in judged.where("kept").collect() if r.text == doubtful}
+    assert kept == {"best"} and judged.where("kept").count() == 3 * 79 + 199 + 2
+
+
 @pytest.mark.parametrize("compared", [10_000, 4])
 def test_links_connect_what_brute_force_links(spark, compared):
     draw = np.random.default_rng(3)
