@@ -32,7 +32,11 @@ BASE = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
 }
 PROPOSED = {
-    "number": (_NUMBER_START + r"[0-9][0-9\x20().-]{5,}+(?<=[0-9])", r"[0-9][0-9\x20().-]{5}"),
+    # Six characters at least, up to the last digit before other text.
+    "number": (
+        _NUMBER_START + r"[0-9](?=[0-9\x20().-]{4,}?[0-9])(?:[\x20().-]*+[0-9])++",
+        r"[0-9][0-9\x20().-]{4,}?[0-9]",
+    ),
     "code": (
         r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{16,}+",
         r"[A-Za-z0-9_]{16}",

@@ -47,6 +47,16 @@ def test_fixed_formats_equal_plain_matching_and_are_redacted(spark):
         assert (row.clean is None) == (row.text is None)
 
 
+def test_numbers_are_proposed_whatever_follows_them(spark):
+    # Made-up numbers.
+    numbers = ["030 1234567", "(0)17-555.0199", "4111111111111112", "12 345"]
+    ends = ["", " ", ".", " and", ". Next", ") ", " - ", "x", " " * 3000]
+    made = [(f"at {number}{end}", number.lstrip("(")) for number in numbers for end in ends]
+    docs = spark.createDataFrame([*made, ("in 2024. Then 12 of 345", None)], "text string, number string")
+    for row in personal_data._proposals(docs, "text").collect():
+        assert [s.value for s in row.found.number] == ([row.number] if row.number else [])
+
+
 def test_trees_add_introduced_codes_and_leave_plain_text(spark):
     secret = "token = \"{:040x}\" and so on"  # made-up values
     texts = [secret.format(7**40 + i) for i in range(60)] + [f"see {10**20 + i}abcdef there" for i in range(60)]
