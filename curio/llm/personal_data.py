@@ -6,8 +6,10 @@ numbers and long codes. Trees score each by its format and by what stands before
 it; those above a calibrated threshold become spans of their own kinds.
 
 The trees learn from a bounded sample of the text at hand. A number counts as
-personal there if it also meets a fixed format, a code if a credential word
-introduces it; neither check is an input of the trees. Trees become column
+personal there if a word for a phone, account or card introduces it, a code if a
+credential word does. The words for numbers are no input of the trees, which so
+find numbers of the same form elsewhere; introduced numbers are spans in any case,
+also where a text has too few of them to learn from. Trees become column
 expressions, so texts are only ever read by built-in functions.
 """
 
@@ -43,7 +45,13 @@ PROPOSED = {
     ),
 }
 KINDS = (*BASE, *PROPOSED)
-CREDENTIAL = r"(?i)(?:token|secret|password|passwd|api_?key)\W*$"
+#: Words that introduce a personal proposal, by its kind.
+INTRODUCED = {
+    "number": r"(?iU)(?<!\p{L})(?:(?:mobile |cell )?phone|t[eé]l[eé](?:phone|fono?)|tel|mobile|fax|call"
+    r"|account|iban|konto|num[eé]ro de compte|n[uú]mero de cuenta|card|karten?|carte|tarjeta)"
+    r"(?:nummer)?(?:\W+(?:number|no|nr|is))*\W*$",
+    "code": r"(?i)(?:token|secret|password|passwd|api_?key)\W*$",
+}
 CONTEXT = 24
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -126,7 +134,7 @@ def _features(span: Column) -> list[Column]:
         F.length(F.regexp_replace(value, "[^A-Z]", "")),
         before.rlike(r"[:=]\s*[\"']?$").cast("int"),
         before.rlike(r"[\"']$").cast("int"),
-        before.rlike(r"(?i)(?:card|account|iban|phone|tel|call|fax|token|key|secret|password)\W*$").cast("int"),
+        before.rlike(r"(?i)(?:token|key|secret|password)\W*$").cast("int"),
         before.rlike(r"(?i)(?:version|page|figure|section|chapter|isbn|no|year)\W*$").cast("int"),
         before.rlike(r"\+$|[0-9]$").cast("int"),
     ]
@@ -220,23 +228,22 @@ def _all_base(found: Column) -> Column:
 
 def train_on(docs: DataFrame, text: str = "text", documents: int = 4000) -> dict[str, BoostedTrees]:
     """Trees per generator, fitted on the driver from the proposals in about
-    `documents` documents, drawn by a hash of the text."""
+    `documents` documents, drawn by a hash of the text.
+
+    Proposals that touch a base span are no examples, as the trees never decide on
+    them."""
     share = documents / max(1, docs.count())
     drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < 1_000_000 * share)
-    known = {
-        "number": lambda s, base: _overlaps(s, base),
-        "code": lambda s, base: s.before.rlike(CREDENTIAL),
-    }
     rows = _proposals(drawn.select(text), text)
     models = {}
     for kind in PROPOSED:
         examples = rows.select(
             F.explode(
                 F.transform(
-                    f"found.{kind}",
+                    F.filter(f"found.{kind}", lambda s: ~_overlaps(s, _all_base(F.col("found")))),
                     lambda s: F.struct(
                         F.array(*_features(s)).alias("x"),
-                        known[kind](s, _all_base(F.col("found"))).alias("y"),
+                        s.before.rlike(INTRODUCED[kind]).alias("y"),
                     ),
                 )
             ).alias("example")
@@ -255,6 +262,10 @@ def personal_spans(
 
     A proposal that touches a span of an earlier kind is dropped."""
 
+    def is_personal(kind: str, span: Column) -> Column:
+        chosen = models[kind].chooses(_features(span))
+        return chosen | span.before.rlike(INTRODUCED[kind]) if kind == "number" else chosen
+
     def places(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end")))
 
@@ -263,7 +274,7 @@ def personal_spans(
     for kind in PROPOSED:
         own = F.filter(
             F.col(f"found.{kind}"),
-            lambda s: models[kind].chooses(_features(s)) & ~_overlaps(s, taken),
+            lambda s: is_personal(kind, s) & ~_overlaps(s, taken),
         )
         chosen.append(places(own).alias(kind))
     spans = F.struct(*(places(F.col(f"found.{kind}")).alias(kind) for kind in BASE), *chosen)

@@ -57,6 +57,29 @@ def test_numbers_are_proposed_whatever_follows_them(spark):
         assert [s.value for s in row.found.number] == ([row.number] if row.number else [])
 
 
+def test_trees_learn_numbers_outside_the_fixed_formats(spark):
+    # Made-up phone numbers.
+    phones = [f"Please phone 030 {1234567 + 7919 * i} today." for i in range(60)]
+    dates = [f"It was on 2024-{1 + i % 12:02}-{10 + i % 19} or so." for i in range(60)]
+    alone = "Ask at 030 7654321. It is open."
+    docs = spark.createDataFrame([(t,) for t in [*phones, *dates, alone]], "text string")
+    found = personal_data.personal_spans(docs, personal_data.train_on(docs)).collect()
+    spans = {r.text: [r.text[s.start : s.end] for s in r.spans.number] for r in found}
+    assert spans[alone] == ["030 7654321"]
+    assert all(spans[t] == [t[13:24]] for t in phones) and not any(spans[t] for t in dates)
+
+
+@pytest.mark.parametrize(
+    "before, introduced",
+    [("Telefonnummer: ", True), ("my phone number is ", True), ("TÉLÉPHONE (", True), ("account no. ", True),
+     ("the hotel ", False), ("discard ", False), ("page ", False)],
+)
+def test_introduced_numbers_need_no_training(spark, before, introduced):
+    none = {kind: personal_data.BoostedTrees([], float("inf")) for kind in personal_data.PROPOSED}
+    docs = spark.createDataFrame([(before + "0301234567 now",)], "text string")  # made-up number
+    assert len(personal_data.personal_spans(docs, none).first().spans.number) == introduced
+
+
 def test_trees_add_introduced_codes_and_leave_plain_text(spark):
     secret = "token = \"{:040x}\" and so on"  # made-up values
     texts = [secret.format(7**40 + i) for i in range(60)] + [f"see {10**20 + i}abcdef there" for i in range(60)]
