@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -148,25 +148,31 @@ def window_blocks(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def labelled_sample(labelled: DataFrame, per_language: int, characters: int) -> DataFrame:
-    """About `per_language` documents of each language, chosen by a hash of the
-    text, each cut to a stretch of at most `characters` from its middle.
-
-    Rows without text or language are no examples."""
-    labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    chance = F.lit(0.0)
-    for language, count in sorted(counts.items()):
-        chance = F.when(F.col("lang") == language, per_language / count).otherwise(chance)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    """At most `per_language` different texts of each language, those of the smallest
+    hashes, each cut to a stretch of at most `characters` from its middle.
+
+    Copies count once, so a language of a few much-copied texts has them all. Rows
+    without text or language are no examples."""
+    labelled = labelled.where("text is not null and lang is not null").select(
+        "lang", "text", F.xxhash64("text").alias("hash")
+    )
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    # Twice as many as needed, so that chance leaves enough for the exact limit.
+    share = F.lit(0.0)
+    for language, texts in sorted(map(tuple, counts)):
+        share = F.when(F.col("lang") == language, 2 * per_language / max(1, texts)).otherwise(share)
+    place = F.pmod("hash", F.lit(1_000_000_000)) / 1_000_000_000
     begin = F.greatest(F.lit(1), ((F.length("text") - characters) / 2).cast("int"))
-    return labelled.where(drawn < chance).select(
-        "lang", F.substring("text", begin, F.lit(characters)).alias("text")
+    drawn = labelled.where(place < share).select(
+        "lang", place.alias("place"), "hash", F.substring("text", begin, F.lit(characters)).alias("text")
     )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "hash", "text"))
+    return drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= per_language).select("lang", "text")
 
 
 def train_on(labelled: DataFrame, per_language: int = 300, characters: int = 1024) -> ByteConvNet:
     """A network trained on the driver from a bounded sample of `labelled`
-    (text, lang): about `per_language` documents a language, `characters` of each."""
+    (text, lang): at most `per_language` texts a language, `characters` of each."""
     rows = sorted(labelled_sample(labelled, per_language, characters).collect())
     languages = sorted({row["lang"] for row in rows})
     net = ByteConvNet.untrained(languages)

@@ -168,6 +168,15 @@ def test_language_of_held_out_texts(spark):
     assert net.predict([None, "", "12 !?", "x"])[:3] == [("und", 0.0)] * 3
 
 
+def test_sample_has_every_language_and_counts_copies_once(spark):
+    copied = [(f"l{i}", f"the only text of {i}") for i in range(20) for _ in range(200)]
+    varied = [("many", f"text number {i}") for i in range(2000)]
+    docs = spark.createDataFrame([*copied, *varied], "lang string, text string")
+    sample = [tuple(r) for r in byte_language.labelled_sample(docs, 20, 100).collect()]
+    assert len(set(sample)) == len(sample)
+    assert Counter(lang for lang, _ in sample) == {f"l{i}": 1 for i in range(20)} | {"many": 20}
+
+
 def test_an_unlabelled_corpus_loses_only_texts_without_a_letter(spark):
     rows = [(1, "plain words", None), (2, "12 !?", None), (3, None, None), (4, "é", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
