@@ -19,6 +19,7 @@ from curio.llm import (
     packing,
     personal_data,
     quality_rules,
+    shingle_join,
     simhash_dedup,
     token_counts,
     vector_search,
@@ -75,6 +76,15 @@ def near_duplicate_documents(
     )
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 85 % of their distinct four-word shingles.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id that links lead to."""
+    return shingle_join.similar_documents(
+        read_table(spark, folder, "documents").select("doc_id", "text"), shingle_words=4, percent=85
+    )
+
+
 def document_token_counts(
     spark: SparkSession, folder: str, limit: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
