@@ -8,9 +8,11 @@ which every shingle flips one bit: the bits in which two bitmaps differ bound th
 overlap from above, and only pairs that pass are intersected as sorted arrays.
 
 Asked for is what links connect, not every link. So first each member of a tile
-is compared with the tile's smallest member. Then, in tiles that this leaves
-unconnected, members of different components are compared; large tiles are cut into
-cells for that. Copies have one set and count as one member.
+is compared with the tile's smallest member. In tiles that this leaves unconnected,
+the bitmaps of members of different components are compared; large tiles are cut into
+cells for that. As most pairs that pass are links, just enough of them to connect the
+members are tried first, and all others only if they still part components. Copies have
+one set and count as one member.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from curio.llm.components import connected_components
 from curio.session import run_dir
 
-BITS = 1024
+BITS = 2048
 #: Growth of set sizes from one band to the next, at least 100 / percent.
 BAND = 1.5
 #: Members of a tile that are compared in one task.
@@ -217,12 +219,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words:
     return shared.where((100 + percent) * F.col("shared") >= percent * F.col("both")).select("left", "right")
 
 
-def _open_pairs(stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int, cell: int) -> DataFrame:
+def _open_pairs(
+    stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int, cell: int, few: bool
+) -> DataFrame:
     """Pairs of tile members in different components that pass the bound, the tile's
-    smallest member left out, which was compared with all."""
-    placed = stars.join(components.withColumnRenamed("node", "right"), "right", "left").select(
-        "tile", "right", F.coalesce("component", "right").alias("component")
-    )
+    smallest member left out, which was compared with all. With `few`, only the
+    likeliest pairs that would connect the members of a cell."""
+    placed = stars.join(components.withColumnRenamed("key", "right"), "right").select("tile", "right", "component")
     members = F.xxhash64("right").cast("decimal(38,0)")
     tiles = placed.groupBy("tile").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
@@ -246,21 +249,40 @@ def _open_pairs(stars: DataFrame, components: DataFrame, sets: DataFrame, percen
     def compare(table: pa.Table) -> pa.Table:
         key, component, piece = (table[c].to_numpy() for c in ("right", "component", "piece"))
         size, bits = table["size"].to_numpy().astype(np.int64), _bits(table["bitmap"].combine_chunks())
-        found = []
-        crossing = table["row"][0].as_py() != table["column"][0].as_py() if len(table) else False
+        component, found = component.copy(), [np.zeros((2, 0), np.int64)]
+        crossing = table["row"][0].as_py() != table["column"][0].as_py()
         for i in range(len(key)):
-            near = np.flatnonzero((component[i + 1 :] != component[i]) & ((piece[i + 1 :] != piece[i]) | (not crossing)))
-            near += i + 1
+            apart = component != component[i]
+            apart[: i + 1] = False
+            if crossing:
+                apart &= piece != piece[i]
+            near = np.flatnonzero(apart)
             both = size[near] + size[i]
             differing = np.bitwise_count(bits[near] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            near = near[(100 + percent) * (both - differing) >= 2 * percent * both]
+            passed = (100 + percent) * (both - differing) >= 2 * percent * both
+            near, differing = near[passed], differing[passed]
+            if few and len(near):
+                near = near[np.argsort(differing, kind="stable")]
+                joined, first = np.unique(component[near], return_index=True)
+                near = near[first]
+                component[np.isin(component, joined)] = component[i]
             found.append(np.stack([np.minimum(key[near], key[i]), np.maximum(key[near], key[i])]))
-        left, right = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        left, right = np.concatenate(found, axis=1)
         return pa.table([left, right], ["left", "right"])
 
     return cells.groupBy("tile", "row", "column").applyInArrow(compare, "left long, right long").distinct()
 
 
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, component) after joining the components that links (left, right) connect."""
+    for side in ("left", "right"):
+        own = components.select(F.col("key").alias(side), F.col("component").alias(f"{side}_whole"))
+        links = links.join(own, side)
+    wholes = connected_components(links.select(F.col("left_whole").alias("left"), F.col("right_whole").alias("right")))
+    wholes = wholes.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    return components.join(wholes, "component", "left").select("key", F.coalesce("whole", "component").alias("component"))
+
+
 def similar_documents(
     docs: DataFrame, shingle_words: int = 4, percent: int = 85, cell: int = CELL
 ) -> DataFrame:
@@ -288,22 +310,15 @@ def similar_documents(
     stars.write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
 
-    links = _similar(stars.select("left", "right").distinct(), sets, docs, shingle_words, percent)
-    connected_components(links).write.parquet(f"{folder}/components")
-    components = spark.read.parquet(f"{folder}/components")
-    more = _similar(_open_pairs(stars, components, sets, percent, cell), sets, docs, shingle_words, percent)
-    # Links between components join them as wholes.
-    for side in ("left", "right"):
-        known = components.withColumnRenamed("node", side)
-        more = more.join(known, side, "left").withColumn(side, F.coalesce("component", side)).drop("component")
-    joined = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("whole"))
-
-    classes = (
-        sets.join(components.withColumnRenamed("node", "key"), "key", "left")
-        .withColumn("component", F.coalesce("component", "key"))
-        .join(joined, "component", "left")
-        .select("key", "first", F.coalesce("whole", "component").alias("component"))
-    )
+    pairs = stars.select("left", "right").distinct()
+    components = sets.select("key", F.col("key").alias("component"))
+    for number, few in enumerate((True, False, None)):
+        links = _similar(pairs, sets, docs, shingle_words, percent)
+        _merged(components, links).write.parquet(f"{folder}/components-{number}")
+        components = spark.read.parquet(f"{folder}/components-{number}")
+        if few is not None:
+            pairs = _open_pairs(stars, components, sets, percent, cell, few)
+    classes = sets.join(components, "key").select("key", "first", "component")
     leaders = classes.groupBy("component").agg(F.min("first").alias("leader"))
     classes = classes.join(leaders, "component").select("key", "leader")
     return measured.join(classes, "key", "left").select(
