@@ -20,6 +20,7 @@ from curio.functions import vocabulary as V
 from curio.functions.paths import asset_suffix
 from curio.operators.ordering import number_rows
 from curio.schema import PROJECT_COLUMNS
+from curio.session import checkpointed
 from curio.sources.landed import ARRIVAL_ORDER, first_per_key
 
 log = logging.getLogger(__name__)
@@ -102,65 +103,56 @@ def last_per_natural_key(incoming: DataFrame) -> DataFrame:
     return last_folder.unionByName(last_url)
 
 
-def upsert_projects(projects: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge incoming project rows into the projects table, last write winning.
-
-    Rows with a project folder match on (repository, folder, version), nulls
-    equal; the last such row per key replaces every value of the matched
-    projects, nulls included, and keeps their ids. Rows without a folder then
-    match on project URL, any project not already matched by a folder key;
-    a folder match always takes precedence, which makes merging twice the
-    same as merging once. Unmatched rows become new projects with ids above
-    the current maximum, in arrival order; unmatched current rows stay as
-    they are. Returns the new table with `_touched_ord` (null when
-    untouched) naming the incoming row that wrote each project.
-    """
+def _placed(projects: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The last incoming row per key with `_id`, the project it replaces (null: a new one)."""
     last = last_per_natural_key(incoming)
-    values = [c for c in PROJECT_COLUMNS if c != "id"]
-    cur = projects.select(*PROJECT_COLUMNS)
     by_folder = last.filter(F.col("download_project_folder").isNotNull()).alias("i")
-    by_url = last.filter(F.col("download_project_folder").isNull()).alias("u")
-
+    by_url = last.filter(F.col("download_project_folder").isNull())
     key = ["repository_id", "download_project_folder", "version"]
-    folder_match = (
+    # Several current projects may match one row; only the oldest of them is replaced.
+    owners = projects.groupBy(*key).agg(F.min("id").alias("_id")).alias("c")
+    same = (
         (F.col("c.repository_id") == F.col("i.repository_id"))
         & (F.col("c.download_project_folder") == F.col("i.download_project_folder"))
         & F.col("c.version").eqNullSafe(F.col("i.version"))
     )
-    step1 = cur.alias("c").join(by_folder, folder_match, "left").select(
-        F.col("c.id").alias("id"),
-        *[F.when(F.col("i._ord").isNotNull(), F.col(f"i.{v}")).otherwise(F.col(f"c.{v}")).alias(v) for v in values],
-        F.col("i._ord").alias("_touched_ord"),
-    )
-    new_folder = by_folder.join(
-        cur.select(*key).alias("k"),
-        (F.col("k.repository_id") == F.col("i.repository_id"))
-        & (F.col("k.download_project_folder") == F.col("i.download_project_folder"))
-        & F.col("k.version").eqNullSafe(F.col("i.version")),
-        "left_anti",
-    ).select(*values, "_ord")
-
-    # URL rows apply to projects no folder row touched (current ones, by their URL).
-    untouched = step1.filter(F.col("_touched_ord").isNull()).alias("c")
-    url_updated = untouched.join(by_url, F.col("c.project_url") == F.col("u.project_url"), "left").select(
-        F.col("c.id").alias("id"),
-        *[F.when(F.col("u._ord").isNotNull(), F.col(f"u.{v}")).otherwise(F.col(f"c.{v}")).alias(v) for v in values],
-        F.col("u._ord").alias("_touched_ord"),
+    by_folder = checkpointed(by_folder.join(owners, same, "left").select("i.*", "c._id"))
+    taken = by_folder.filter(F.col("_id").isNotNull()).select(F.col("_id").alias("id"))
+    free = projects.select("id", "project_url").join(taken, "id", "left_anti")
+    free = free.groupBy("project_url").agg(F.min("id").alias("_id"))
+    return by_folder.unionByName(by_url.join(free, "project_url", "left"))
+
+
+def changed_projects(projects: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The projects that a merge writes, with `_touched_ord` naming the incoming row.
+
+    Rows with a project folder match on (repository, folder, version), nulls
+    equal; the last such row per key replaces every value of the matched
+    project, nulls included, and keeps its id. Rows without a folder then
+    match on project URL, in any repository, a project that no row with a folder
+    replaces. Of several matching projects the one of lowest id is replaced and the
+    others stay. Unmatched rows become new projects with ids above the current
+    maximum, in arrival order. Merging twice is the same as merging once."""
+    values = [c for c in PROJECT_COLUMNS if c != "id"]
+    placed = checkpointed(_placed(projects, incoming))
+    replaced = placed.filter(F.col("_id").isNotNull()).select(
+        F.col("_id").alias("id"), *values, F.col("_ord").alias("_touched_ord")
     )
-    targets = untouched.select(F.col("project_url").alias("_url"))
-    new_url = by_url.join(targets, F.col("u.project_url") == F.col("_url"), "left_anti").select(*values, "_ord")
-
-    fresh = new_folder.unionByName(new_url)
-    base = cur.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    fresh = number_rows(fresh, ["_ord"], name="_n")
-    # `base` is a global aggregate: exactly one row, so broadcasting it is safe.
-    fresh = fresh.withColumn("_one", F.lit(1)).join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one")
-    created = fresh.select(
-        (F.col("_base") + F.col("_n") + 1).cast("bigint").alias("id"),
-        *[F.col(v) for v in values],
-        F.col("_ord").alias("_touched_ord"),
+    fresh = number_rows(placed.filter(F.col("_id").isNull()), ["_ord"], name="_n")
+    # A global aggregate: exactly one row, so broadcasting it is safe.
+    last = F.broadcast(projects.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last")))
+    created = fresh.crossJoin(last).select(
+        (F.col("_last") + F.col("_n") + 1).cast("bigint").alias("id"), *values, F.col("_ord").alias("_touched_ord")
     )
-    return step1.filter(F.col("_touched_ord").isNotNull()).unionByName(url_updated).unionByName(created)
+    return replaced.unionByName(created)
+
+
+def upsert_projects(projects: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The whole projects table after a merge: what `changed_projects` writes and all
+    other projects as they are, those with a null `_touched_ord`."""
+    changed = checkpointed(changed_projects(projects, incoming))
+    same = projects.select(*PROJECT_COLUMNS).join(changed.select("id"), "id", "left_anti")
+    return changed.unionByName(same, allowMissingColumns=True)
 
 
 def child_rows(incoming: DataFrame) -> DataFrame:

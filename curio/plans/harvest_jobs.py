@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curio.operators import fields, harvest, relevance, vectors
-from curio.session import run_dir
+from curio.session import checkpointed, run_dir
 from curio.sources import landed, seed_list
 from curio.sources.tables import Tables
 
@@ -221,7 +221,8 @@ def zenodo_incoming(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_projects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The projects table after merging this harvest's zenodo records, as written."""
     out = out_dir or run_dir(spark, "upsert_projects")
-    merged = harvest.upsert_projects(Tables(spark, folder).catalog_projects, zenodo_incoming(spark, folder))
+    incoming = checkpointed(zenodo_incoming(spark, folder))
+    merged = harvest.upsert_projects(Tables(spark, folder).catalog_projects, incoming)
     merged.drop("_touched_ord").write.mode("overwrite").parquet(f"{out}/projects")
     back = spark.read.parquet(f"{out}/projects")
     return back.select(

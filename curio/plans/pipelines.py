@@ -22,9 +22,11 @@ from curio.functions.paths import asset_class, asset_suffix, last_segment, url_p
 from curio.operators import crawl, curation, dataverse, fields, harvest, merges, relevance
 from curio.session import run_dir
 from curio.sources import landed, seed_list
+from curio.sources.changed_rows import ChangedRows
 from curio.sources.tables import Tables, read_if_written
 
 FILE_FIELDS = ["asset_url", "local_filename", "size_bytes", "file_type", "download_status", "asset_type"]
+CHILDREN_TYPE = "array<struct<kind:string,pos:int,value:string,role:string>>"
 HARVEST_DATE = "2027-01-01T00:00:00+00:00"
 
 REPOSITORIES = {
@@ -91,10 +93,6 @@ class Catalog:
     files: DataFrame
     children: DataFrame | None = None
 
-    @classmethod
-    def stored(cls, spark: SparkSession, out: str) -> Catalog:
-        return cls(*(spark.read.parquet(f"{out}/{t}") for t in ("projects", "files", "children")))
-
 
 def merge_projects(
     spark: SparkSession, projects: DataFrame, children: DataFrame | None, incoming: DataFrame, out: str
@@ -119,12 +117,20 @@ def merge_into_catalog(
     incoming = harvest.incoming_projects(kept, repo_id, repo_url, repo_folder, HARVEST_DATE)
     merged = merge_projects(spark, current.projects, current.children, incoming, out)
 
-    # Files of the kept records, every status reset to UNKNOWN, folded after the current rows.
+    writes = merges.with_file_ids(kept_file_writes(kept, merged), current.files)
+    writes = merges.current_file_writes(current.files).unionByName(writes)
+    merges.fold_file_writes(writes).write.mode("overwrite").parquet(f"{out}/files")
+    return merged.drop("_touched_ord")
+
+
+def kept_file_writes(kept: DataFrame, merged: DataFrame) -> DataFrame:
+    """Files of the kept records as writes to the projects they went to, without
+    ids, every status reset to UNKNOWN."""
     touched = merged.filter(F.col("_touched_ord").isNotNull()).select(
         F.col("id").alias("project_id"), F.col("_touched_ord").alias("_ord")
     )
     asset = F.col("a")
-    writes = (
+    return (
         kept.select(
             F.struct(*[F.col(c) for c in landed.ARRIVAL_ORDER]).alias("_ord"),
             F.posexplode(F.coalesce("assets", F.array())).alias("_i", "a"),
@@ -143,9 +149,6 @@ def merge_into_catalog(
             merges.write_order(1, None, F.col("_i")).alias("_order"),
         )
     )
-    writes = merges.current_file_writes(current.files).unionByName(merges.with_file_ids(writes, current.files))
-    merges.fold_file_writes(writes).write.mode("overwrite").parquet(f"{out}/files")
-    return merged.drop("_touched_ord")
 
 
 def merge_successive_harvests(
@@ -382,36 +385,64 @@ def screen_dataverse_qdr_harvests(spark: SparkSession, folder: str, out_dir: str
     return verdicts
 
 
+class IngestedCatalog:
+    """The catalogue as batches of new pages change it: projects, files by id, and for
+    each project the list of its keywords, persons and licences."""
+
+    def __init__(self, spark: SparkSession, folder: str, work: str, whole_every: int = 50):
+        t = Tables(spark, folder)
+        self.spark, self.work = spark, work
+        files = merges.fold_file_writes(merges.current_file_writes(t.catalog_files))
+        none = spark.createDataFrame([], f"project_id bigint, children {CHILDREN_TYPE}")
+        starts = {"projects": ("id", t.catalog_projects), "files": ("id", files), "children": ("project_id", none)}
+        self.projects, self.files, self.children = (
+            ChangedRows(spark, f"{work}/{name}", key, start, whole_every) for name, (key, start) in starts.items()
+        )
+
+    def last_batch(self) -> int:
+        """The last batch that was stored whole, -1 before any."""
+        seen = read_if_written(self.spark, f"{self.work}/seen")
+        last = None if seen is None else seen.agg(F.max("batch")).first()[0]
+        return -1 if last is None else last
+
+    def merge(self, batch: int, kept: DataFrame, repository: tuple[int, str, str]) -> None:
+        """Merges kept records into the tables, writing only rows that change."""
+        incoming = harvest.incoming_projects(kept, *repository, HARVEST_DATE)
+        changed = harvest.changed_projects(self.projects.after(batch - 1), incoming)
+        changed = self.projects.write(batch, changed)
+
+        own = F.sort_array(F.collect_list(F.struct("kind", "pos", "value", "role")))
+        children = harvest.child_rows(incoming).groupBy("_ord").agg(own.alias("children"))
+        touched = changed.select(F.col("id").alias("project_id"), F.col("_touched_ord").alias("_ord"))
+        children = touched.join(children, "_ord", "left")
+        none = F.array().cast(CHILDREN_TYPE)
+        self.children.write(batch, children.select("project_id", F.coalesce("children", none).alias("children")))
+
+        files = self.files.after(batch - 1)
+        writes = merges.with_file_ids(kept_file_writes(kept, changed), files)
+        named = writes.select("project_id", "file_name").distinct()
+        before = merges.current_file_writes(files).join(named, ["project_id", "file_name"], "left_semi")
+        self.files.write(batch, merges.fold_file_writes(before.unionByName(writes)))
+
+
 def incremental_ingest(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Zenodo pages ingested as a stream, batch by batch, into the catalogue.
 
     Each micro-batch reads its pages' records, drops ids already seen in
     earlier batches (kept as state, one folder per batch), excludes known
-    projects, curates, and merges projects, files and child rows into the
-    tables that the previous batch wrote. The new version is written under
-    `catalog/<batch id>` before Spark commits the batch's progress, and a
-    replayed batch rewrites its own folders, so a restart changes nothing.
+    projects, curates, and merges projects, files and child rows. It writes only
+    the rows that it changes, before Spark commits its progress, and a replayed
+    batch replaces its own rows, so a restart changes nothing.
     """
     from curio.streaming.progress import file_stream
 
     work = work_dir or run_dir(spark, "incremental_ingest")
-    t = Tables(spark, folder)
-    base = Catalog(t.catalog_projects, t.catalog_files)
     pages = file_stream(spark, folder, "api_pages").filter(F.col("source_name") == "zenodo")
-
-    def version_before(s: SparkSession, batch_id: int | None) -> Catalog:
-        """The tables of the last batch (before `batch_id`), else those at the start."""
-        written = read_if_written(s, f"{work}/seen")
-        if written is None:
-            return base
-        if batch_id is not None:
-            written = written.filter(F.col("batch") < batch_id)
-        last = written.agg(F.max("batch")).first()[0]
-        return base if last is None else Catalog.stored(s, f"{work}/catalog/{last}")
+    known = Tables(spark, folder).catalog_projects
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        out = f"{work}/catalog/{batch_id}"
+        out = f"{work}/batches/{batch_id}"
         records = harvest.deduplicate_across_queries(landed.read_zenodo_records(batch))
         seen = read_if_written(s, f"{work}/seen")
         if seen is not None:
@@ -420,11 +451,10 @@ def incremental_ingest(spark: SparkSession, folder: str, work_dir: str | None =
         records.write.mode("overwrite").parquet(f"{out}/records")
         records = s.read.parquet(f"{out}/records")
         repo = REPOSITORIES["zenodo"]
-        fresh = harvest.exclude_known_datasets(records, base.projects, repo[0])
-        kept = curate_records(fresh, out, s, folder, True)
-        kept.write.mode("overwrite").parquet(f"{out}/kept")
-        merge_into_catalog(s, version_before(s, batch_id), s.read.parquet(f"{out}/kept"), repo, out)
-        # Last, as it names the finished version; the row with a null id marks
+        fresh = harvest.exclude_known_datasets(records, known, repo[0])
+        curate_records(fresh, out, s, folder, True).write.mode("overwrite").parquet(f"{out}/kept")
+        IngestedCatalog(s, folder, work).merge(batch_id, s.read.parquet(f"{out}/kept"), repo)
+        # Last, as it tells that the batch is whole; the row with a null id marks
         # batches that brought nothing new.
         ids = records.select("source_dataset_id").union(s.range(1).select(F.lit(None).cast("string")))
         ids.write.mode("overwrite").parquet(f"{work}/seen/batch={batch_id}")
@@ -433,7 +463,8 @@ def incremental_ingest(spark: SparkSession, folder: str, work_dir: str | None =
         availableNow=True
     ).start()
     q.awaitTermination()
-    final = version_before(spark, None).projects
+    catalog = IngestedCatalog(spark, folder, work)
+    final = catalog.projects.after(catalog.last_batch())
     return final.select("id", "repository_id", "download_project_folder", "version", "project_url", "title")
 
 

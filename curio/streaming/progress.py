@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from curio.operators import crawl
 from curio.operators.downloads import attempt_succeeded
+from curio.session import checkpointed
 from curio.sources.tables import read_if_written
 
 QUERY_KEY = ["pipeline_id", "query_label"]
+#: Parts of the stored event log, of which a batch reads those of its own queries.
+QUERY_GROUPS = 64
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 100) -> DataFrame:
@@ -38,24 +41,26 @@ def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
 def crawl_progress_stream(events: DataFrame, state_dir: str, checkpoint_dir: str, output_dir: str):
     """Start the stream that keeps harvest progress current.
 
-    State is the de-duplicated event log under `state_dir/events`, one
-    folder per batch. Each batch stores its new events, then recomputes
-    progress only for the (pipeline, query) keys it touched, from all of
-    their stored events (order is event_seq, so late `logged_at` values
-    change nothing), and writes the whole progress table for that batch
-    under `output_dir/batch=<id>`. Returns the StreamingQuery.
+    State is the event log under `state_dir/events`, in one part per group of
+    queries and batch. Each batch stores its new events, then recomputes progress
+    only for the (pipeline, query) keys it touched, reading only their groups (order
+    is event_seq, so late `logged_at` values and events delivered late change
+    nothing), and writes their rows under `output_dir`. Returns the StreamingQuery.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{state_dir}/events/batch={batch_id}")
-        stored = spark.read.parquet(f"{state_dir}/events").filter(F.col("batch") <= batch_id).drop("batch")
-        touched = batch.select(*QUERY_KEY).distinct()
-        fresh = crawl.harvest_progress(stored.join(touched, QUERY_KEY, "left_semi"))
-        previous = latest_progress(spark, output_dir, before=batch_id)
-        if previous is not None:
-            fresh = previous.join(touched, QUERY_KEY, "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        group = F.pmod(F.xxhash64(*QUERY_KEY), F.lit(QUERY_GROUPS)).cast("int")
+        events = batch.withColumn("query_group", group)
+        events.write.mode("overwrite").partitionBy("query_group").parquet(f"{state_dir}/events/batch={batch_id}")
+        touched = checkpointed(events.select("query_group", *QUERY_KEY).distinct())
+        # At most QUERY_GROUPS numbers.
+        groups = [row.query_group for row in touched.select("query_group").distinct().collect()]
+        if groups:
+            stored = spark.read.schema(events.schema.add("batch", "long")).parquet(f"{state_dir}/events")
+            stored = stored.filter((F.col("batch") <= batch_id) & F.col("query_group").isin(groups))
+            own = stored.drop("batch", "query_group").join(touched.drop("query_group"), QUERY_KEY, "left_semi")
+            crawl.harvest_progress(own).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
     return (
         events.writeStream.foreachBatch(apply)
@@ -65,17 +70,13 @@ def crawl_progress_stream(events: DataFrame, state_dir: str, checkpoint_dir: str
     )
 
 
-def latest_progress(spark: SparkSession, output_dir: str, before: int | None = None) -> DataFrame | None:
-    """The progress table written by the latest batch (before `before`, if given)."""
+def latest_progress(spark: SparkSession, output_dir: str) -> DataFrame | None:
+    """Each query's progress as the last batch that touched it left it."""
     written = read_if_written(spark, output_dir)
     if written is None:
         return None
-    if before is not None:
-        written = written.filter(F.col("batch") < before)
-    last = written.agg(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    return written.filter(F.col("batch") == last).drop("batch")
+    latest = written.groupBy(*QUERY_KEY).agg(F.max_by(F.struct("*"), "batch").alias("row"))
+    return latest.select("row.*").drop("batch")
 
 
 # ---------------------------------------------------------------------------
