@@ -11,6 +11,7 @@ ends where its parent ends.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,104 +30,144 @@ OPAQUE = {"script", "style", "template"}
 _SIMPLE = re.compile(r"^([a-zA-Z][a-zA-Z0-9-]*)?((?:[.#][A-Za-z0-9_-]+)*)$")
 
 
-class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+def compile_selector(selector: str):
+    """A predicate list for a descendant chain of simple selectors."""
+    parts = []
+    for token in selector.split():
+        m = _SIMPLE.match(token)
+        if not m:
+            raise ValueError(f"unsupported selector {token!r}: use tag, .class, #id and descendants")
+        tag = (m.group(1) or "").lower()
+        classes = re.findall(r"\.([A-Za-z0-9_-]+)", m.group(2))
+        ids = re.findall(r"#([A-Za-z0-9_-]+)", m.group(2))
+        parts.append((tag, classes, ids))
+    if not parts:
+        raise ValueError("empty selector")
+    return parts
+
+
+class _Element:
+    """An open element, with how many parts of each selector its path has matched."""
+
+    __slots__ = ("tag", "path", "item", "captured")
+
+    def __init__(self, tag: str, path: list[int]):
+        self.tag, self.path, self.item, self.captured = tag, path, None, None
 
-    def __init__(self, tag: str, attrs: dict, parent: "Node | None"):
-        self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
 
-    def texts(self) -> list[str]:
-        out = []
-        for c in self.children:
-            if isinstance(c, str):
-                out.append(c)
-            elif c.tag not in OPAQUE:
-                out.extend(c.texts())
-        return out
+class _Captured:
+    """An element whose text an item needs. `opaque` counts the open elements, itself
+    included, that hide text."""
+
+    __slots__ = ("href", "opaque", "pieces")
+
+    def __init__(self, href: str | None, opaque: int):
+        self.href, self.opaque, self.pieces = href, opaque, []
 
     def text(self) -> str:
-        return " ".join(p.strip() for p in self.texts() if p.strip())
+        return " ".join(p.strip() for p in self.pieces if p.strip())
+
 
-    def elements(self) -> Iterator["Node"]:
-        for c in self.children:
-            if isinstance(c, Node):
-                yield c
-                yield from c.elements()
+class ListingParser(HTMLParser):
+    """Takes the items out of a page while it is read.
 
+    Only the open elements are kept, in a list, so a page may be nested as deeply as
+    it likes. An item has the first element inside it for each of `SINGLE` and the
+    links of all its assets."""
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
+    SINGLE = ("title", "link", "desc")
+
+    def __init__(self, selectors: dict[str, list | None]):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#root", {}, None)
-        self.cur = self.root
+        self.selectors = [(role, parts) for role, parts in selectors.items() if parts]
+        self.stack = [_Element("", [0] * len(self.selectors))]
+        self.open_tags: Counter[str] = Counter()
+        self.opaque = 0
+        self.items: list[dict] = []
+        self.open_items: list[dict] = []
+        # Open items that have no such element yet, innermost last.
+        self.waiting = {role: [] for role in self.SINGLE}
+        self.capturing: list[_Captured] = []
 
     def handle_starttag(self, tag, attrs):
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur)
-        self.cur.children.append(node)
-        if tag not in VOID:
-            self.cur = node
+        values = {k: v if v is not None else "" for k, v in attrs}
+        above = self.stack[-1].path
+        element = _Element(tag, above[:])
+        self.opaque += tag in OPAQUE
+        roles = set()
+        for i, (role, parts) in enumerate(self.selectors):
+            if _simple_match(tag, values, parts[above[i]]):
+                if above[i] == len(parts) - 1:
+                    roles.add(role)
+                else:
+                    element.path[i] += 1
+        found = None
+        for role in self.SINGLE:
+            if role in roles and self.waiting[role]:
+                found = found or _Captured(values.get("href"), self.opaque)
+                for item in self.waiting[role]:
+                    item[role] = found
+                self.waiting[role].clear()
+        if found:
+            element.captured = found
+            self.capturing.append(found)
+        if "asset" in roles and "href" in values:
+            for item in self.open_items:
+                item["assets"].append(values["href"])
+        if "list" in roles:
+            element.item = {"assets": []}
+            self.items.append(element.item)
+            self.open_items.append(element.item)
+            for waiting in self.waiting.values():
+                waiting.append(element.item)
+        self.stack.append(element)
+        self.open_tags[tag] += 1
+        if tag in VOID:
+            self._close()
 
     def handle_startendtag(self, tag, attrs):
-        self.cur.children.append(Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.cur))
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self._close()
 
     def handle_endtag(self, tag):
-        n = self.cur
-        while n is not None and n.tag != tag:
-            n = n.parent
-        if n is not None and n.parent is not None:
-            self.cur = n.parent
+        if self.open_tags[tag]:
+            while self._close() != tag:
+                pass
+
+    def _close(self) -> str:
+        element = self.stack.pop()
+        self.open_tags[element.tag] -= 1
+        self.opaque -= element.tag in OPAQUE
+        if element.captured:
+            self.capturing.pop()
+        if element.item is not None:
+            self.open_items.pop()
+            for waiting in self.waiting.values():
+                if waiting and waiting[-1] is element.item:
+                    waiting.pop()
+        return element.tag
 
     def handle_data(self, data):
-        self.cur.children.append(data)
+        for captured in self.capturing:
+            if captured.opaque == self.opaque:
+                captured.pieces.append(data)
 
 
-def parse_html(text: str) -> Node:
-    b = _TreeBuilder()
-    b.feed(text)
-    b.close()
-    return b.root
+def listed_items(page: str, selectors: dict[str, list | None]) -> list[dict]:
+    """The items of a page with both a title and a link, in document order."""
+    parser = ListingParser(selectors)
+    parser.feed(page)
+    parser.close()
+    return [item for item in parser.items if "title" in item and "link" in item]
 
 
-def compile_selector(selector: str):
-    """A predicate list for a descendant chain of simple selectors."""
-    parts = []
-    for token in selector.split():
-        m = _SIMPLE.match(token)
-        if not m:
-            raise ValueError(f"unsupported selector {token!r}: use tag, .class, #id and descendants")
-        tag = (m.group(1) or "").lower()
-        classes = re.findall(r"\.([A-Za-z0-9_-]+)", m.group(2))
-        ids = re.findall(r"#([A-Za-z0-9_-]+)", m.group(2))
-        parts.append((tag, classes, ids))
-    if not parts:
-        raise ValueError("empty selector")
-    return parts
-
-
-def _simple_match(node: Node, part) -> bool:
-    tag, classes, ids = part
-    if tag and node.tag != tag:
-        return False
-    have = node.attrs.get("class", "").split()
-    if any(c not in have for c in classes):
+def _simple_match(tag: str, attrs: dict[str, str], part) -> bool:
+    wanted, classes, ids = part
+    if wanted and tag != wanted:
         return False
-    return all(node.attrs.get("id") == i for i in ids)
-
-
-def matches(node: Node, parts) -> bool:
-    if not _simple_match(node, parts[-1]):
-        return False
-    rest = parts[:-1]
-    anc = node.parent
-    while rest and anc is not None:
-        if _simple_match(anc, rest[-1]):
-            rest = rest[:-1]
-        anc = anc.parent
-    return not rest
-
-
-def select(root: Node, parts) -> list[Node]:
-    return [n for n in root.elements() if matches(n, parts)]
+    have = attrs.get("class", "").split()
+    return all(c in have for c in classes) and all(attrs.get("id") == i for i in ids)
 
 
 _RECORD = T.StructType(
@@ -171,32 +212,21 @@ def read_html_listings(
         for pages in batches:
             rows = []
             for page in pages.itertuples(index=False):
-                root = parse_html(page.body)
-                pos = 0
-                for item in select(root, sel["list"]):
-                    if cap is not None and pos >= cap:
-                        break
-                    titles = select(item, sel["title"])
-                    links = select(item, sel["link"])
-                    if not titles or not links:
-                        continue
-                    href = links[0].attrs.get("href")
-                    desc = select(item, sel["desc"]) if sel["desc"] else []
-                    assets = select(item, sel["asset"]) if sel["asset"] else []
+                for position, item in enumerate(listed_items(page.body, sel)[:cap]):
+                    href = item["link"].href
                     rows.append(
                         {
                             "page_id": page.page_id,
-                            "position": pos,
+                            "position": position,
                             "query_rank": page.query_rank,
                             "query_string": page.query_string,
                             "page_no": page.page_no,
                             "source_url": href if href is not None else page.request_url,
-                            "title": titles[0].text(),
-                            "description": desc[0].text() if desc else None,
-                            "asset_urls": [a.attrs["href"] for a in assets if "href" in a.attrs],
+                            "title": item["title"].text(),
+                            "description": item["desc"].text() if "desc" in item else None,
+                            "asset_urls": item["assets"],
                         }
                     )
-                    pos += 1
             yield pd.DataFrame(rows, columns=[f.name for f in _RECORD.fields])
 
     pages = api_pages.filter((F.col("source_name") == source_name) & F.col("body").isNotNull())
