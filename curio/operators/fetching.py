@@ -24,7 +24,7 @@ from curio.operators.storage import CHUNK_BYTES, file_system
 MAX_ATTEMPTS = 4
 NO_ANSWER = "No answer"
 _MEMBER = "array<struct<member_name:string,declared_size:long,compressed_size:long,is_dir:boolean>>"
-_STORED = f"file_id long, size_bytes long, checksum_sha256 string, members {_MEMBER}"
+STORED_FIELDS = f"file_id long, size_bytes long, checksum_sha256 string, members {_MEMBER}"
 
 
 def answer_error(http_status: Column, content_type: Column, error: Column) -> Column:
@@ -56,6 +56,13 @@ def final_answers(answers: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataF
     return tried.groupBy("file_id").agg(ends.alias("a")).select("file_id", "a.*")
 
 
+def placed(queue: DataFrame, root: str) -> DataFrame:
+    """Queued files with the path at which each will be stored."""
+    directory = F.when(~has_dotdot_segment(F.col("local_dir")), F.col("local_dir"))
+    path = F.concat_ws("/", F.lit(root), directory, F.col("file_id").cast("string"), F.col("local_filename"))
+    return queue.drop("status", "size_bytes", "error_message").withColumn("local_path", path)
+
+
 def fetch_assets(queue: DataFrame, answers: DataFrame, root: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Request every file of `queue` and store those that arrive.
 
@@ -64,11 +71,7 @@ def fetch_assets(queue: DataFrame, answers: DataFrame, root: str, max_attempts:
     each other, and a repeated task writes the same bytes to the same place. Adds
     local_path, status, attempts, size_bytes, checksum_sha256, error_message and, for
     readable ZIP files, `members`; a file nobody answers for is unresponsive."""
-    directory = F.when(~has_dotdot_segment(F.col("local_dir")), F.col("local_dir"))
-    wanted = queue.drop("status", "size_bytes", "error_message").withColumn(
-        "local_path",
-        F.concat_ws("/", F.lit(root), directory, F.col("file_id").cast("string"), F.col("local_filename")),
-    )
+    wanted = placed(queue, root)
     asked = answers.join(wanted.select("file_id"), "file_id", "left_semi")
     ended = final_answers(asked, max_attempts)
     arrived = ended.filter(F.col("error_message").isNull()).select("file_id", "response_id")
@@ -78,24 +81,29 @@ def fetch_assets(queue: DataFrame, answers: DataFrame, root: str, max_attempts:
         .join(wanted.select("file_id", "local_path"), "file_id")
         .select("file_id", "local_path", F.unbase64(F.coalesce("body", F.lit(""))).alias("body"))
     )
-    stored = bodies.mapInArrow(_store, _STORED)
+    stored = store_bodies(bodies)
     error = F.when(F.col("attempts").isNull(), F.lit(NO_ANSWER)).otherwise(F.col("error_message"))
-    return (
-        wanted.join(ended.drop("response_id"), "file_id", "left")
-        .join(stored, "file_id", "left")
-        .withColumn("error_message", error)
-        .withColumns(
-            {
-                "status": F.when(F.col("error_message").isNull(), F.lit(V.SUCCEEDED)).otherwise(
-                    failure_status(F.col("error_message"))
-                ),
-                "attempts": F.coalesce("attempts", F.lit(0)),
-                "local_path": F.when(F.col("error_message").isNull(), F.col("local_path")),
-            }
-        )
+    found = wanted.join(ended.drop("response_id"), "file_id", "left").join(stored, "file_id", "left")
+    return judged(found.withColumn("error_message", error))
+
+
+def judged(found: DataFrame) -> DataFrame:
+    """Requested files with the status that follows from their error, if any."""
+    arrived = F.col("error_message").isNull()
+    return found.withColumns(
+        {
+            "status": F.when(arrived, F.lit(V.SUCCEEDED)).otherwise(failure_status(F.col("error_message"))),
+            "attempts": F.coalesce("attempts", F.lit(0)),
+            "local_path": F.when(arrived, F.col("local_path")),
+        }
     )
 
 
+def store_bodies(bodies: DataFrame) -> DataFrame:
+    """Write each `body` to its `local_path`; returns size, digest and archive members by file_id."""
+    return bodies.select("file_id", "local_path", "body").mapInArrow(_store, STORED_FIELDS)
+
+
 def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -109,13 +117,13 @@ def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "file_id": file_id,
                     "size_bytes": len(body),
                     "checksum_sha256": hashlib.sha256(body).hexdigest(),
-                    "members": _listing(path, body),
+                    "members": archive_members(path, io.BytesIO(body)),
                 }
             )
-        yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
+        yield pa.RecordBatch.from_pylist(rows, schema=STORED_SCHEMA)
 
 
-_ARROW = pa.schema(
+STORED_SCHEMA = pa.schema(
     [
         ("file_id", pa.int64()),
         ("size_bytes", pa.int64()),
@@ -137,12 +145,12 @@ _ARROW = pa.schema(
 )
 
 
-def _listing(path: str, body: bytes) -> list[dict] | None:
-    """Members of a ZIP file; one without a name if it can't be read."""
+def archive_members(path: str, file) -> list[dict] | None:
+    """Members of a ZIP file, open for reading; one without a name if it can't be read."""
     if not path.lower().endswith(".zip"):
         return None
     try:
-        with zipfile.ZipFile(io.BytesIO(body)) as archive:
+        with zipfile.ZipFile(file) as archive:
             return [
                 {
                     "member_name": m.filename,
