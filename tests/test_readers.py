@@ -98,3 +98,22 @@ def test_project_merge_is_idempotent(spark, sf001):
     once = spark.createDataFrame(once.collect(), once.schema)
     twice = harvest.upsert_projects(once, incoming).drop("_touched_ord")
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+@pytest.mark.parametrize(
+    "title, raw, want",
+    [
+        (None, {"name": "N", "title": "T", "summary": "", "description": "D", "owner": "O"}, ("N", "D", "O", None)),
+        ("", {"name": "N", "uploader": {"full_name": "U", "mail": "u@h"}, "owner": ""}, ("", None, "U", "u@h")),
+        (None, {"name": "", "title": "T", "author": {"name": "A", "full_name": "B", "email": "a@h", "mail": "b@h"}},
+         ("T", None, "A", "a@h")),
+        ("set", {}, ("set", None, None, None)),
+    ],
+)
+def test_missing_fields_are_filled_from_the_raw_item(spark, title, raw, want):
+    # Names and addresses are made up.
+    from curio.operators import fields
+
+    rows = spark.createDataFrame([(title, None, json.dumps(raw))], "title string, description string, raw string")
+    r = fields.normalize_fields(rows).first()
+    assert (r.title, r.description, r.owner_name, r.owner_email) == want
