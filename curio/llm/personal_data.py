@@ -5,16 +5,20 @@ numbers) are always spans. Generous generators propose further stretches: long
 numbers and long codes. Trees score each by its format and by what stands before
 it; those above a calibrated threshold become spans of their own kinds.
 
-The trees learn from a bounded sample of the text at hand. A number counts as
-personal there if a word for a phone, account or card introduces it, a code if a
-credential word does. The words for numbers are no input of the trees, which so
-find numbers of the same form elsewhere; introduced numbers are spans in any case,
-also where a text has too few of them to learn from. Trees become column
-expressions, so texts are only ever read by built-in functions.
+The trees learn from a bounded sample of the text at hand, by weak signals that are
+no input of theirs, so that they find the same forms elsewhere. A number counts as
+personal if a word for a phone, account or card introduces it; phone and card numbers
+of the fixed formats show how such numbers look, too. A code counts as personal if
+a credential word introduces it or if it begins as issued keys do. Other proposals,
+and made-up dates, amounts and names of things, are examples of harmless ones.
+What is introduced is a span in any case, also where a text has too little of it to
+learn from. Trees become column expressions, so texts are only ever read by built-in
+functions.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,7 +56,12 @@ INTRODUCED = {
     r"(?:nummer)?(?:\W+(?:number|no|nr|is))*\W*$",
     "code": r"(?i)(?:token|secret|password|passwd|api_?key)\W*$",
 }
+#: How keys of common services begin.
+ISSUED_KEY = r"^(?:AKIA|ASIA|AIza|gh[opsu]_|glpat_|sk_live_|sk_test_|xox[abp]_)"
 CONTEXT = 24
+#: Elements, and characters of text, that are walked together.
+_BLOCK = 256
+_TEXT_BLOCK = 4096
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
@@ -61,6 +70,31 @@ def _with(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _running(values: Column, start: Column, combine) -> Column:
+    """For each place of an array, what `combine` makes of all values before it.
+
+    Arrays can only grow by being copied, so this is done in blocks, then in each block."""
+
+    def grown(values: Column, first: Column) -> Column:
+        return F.aggregate(
+            values, F.array(first), lambda done, v: F.concat(done, F.array(combine(F.element_at(done, -1), v)))
+        )
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, start, combine))
+        return _with(
+            grown(totals, start),
+            lambda heads: F.flatten(
+                F.transform(
+                    blocks, lambda block, i: F.slice(grown(block, F.get(heads, i)), F.lit(1), F.size(block))
+                )
+            ),
+        )
+
+    starts = F.sequence(F.lit(0), F.floor(F.size(values) / _BLOCK).cast("int"))
+    return _with(F.transform(starts, lambda i: F.slice(values, i * _BLOCK + 1, F.lit(_BLOCK))), joined)
+
+
 def _matches(text: Column, pattern: str, hint: str) -> Column:
     """Leftmost non-overlapping matches with their place in code points.
 
@@ -79,20 +113,20 @@ def _matches(text: Column, pattern: str, hint: str) -> Column:
         lambda piece: piece.value.isNotNull(),
     )
 
-    def place(done: Column, piece: Column) -> Column:
-        start = done.at + piece.gap
-        end = start + F.length(piece.value)
-        span = F.struct(
-            start.alias("start"), end.alias("end"), piece.value.alias("value"),
-            piece.before.alias("before"),
-        )
-        return F.struct(end.alias("at"), F.concat(done.spans, F.array(span)).alias("spans"))
+    def placed(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda p: p.gap + F.length(p.value))
+
+        def span(piece: Column, before: Column) -> Column:
+            start = before + piece.gap
+            return F.struct(
+                start.alias("start"), (start + F.length(piece.value)).alias("end"),
+                piece.value.alias("value"), piece.before.alias("before"),
+            )
+
+        return F.zip_with(pieces, _running(lengths, F.lit(0), lambda total, own: total + own), span)
 
-    placed = F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda done: done.spans
-    )
     found = text.contains(hint) if hint == "@" else text.rlike(hint)
-    return F.when(found, placed).otherwise(none)
+    return F.when(found, _with(pieces, placed)).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -124,7 +158,8 @@ def _is_valid(kind: str, span: Column) -> Column:
 
 
 def _features(span: Column) -> list[Column]:
-    """Format of a proposed span and what stands before it, as numbers."""
+    """Format of a proposed span and what stands before it, as numbers. Nothing here
+    tells whether a word or a known beginning marks the span as personal."""
     value, before = span.value, span.before
     return [
         F.length(value),
@@ -132,21 +167,36 @@ def _features(span: Column) -> list[Column]:
         F.length(F.regexp_replace(value, "[0-9A-Za-z]", "")),
         F.size(F.array_distinct(F.split(value, ""))),
         F.length(F.regexp_replace(value, "[^A-Z]", "")),
-        before.rlike(r"[:=]\s*[\"']?$").cast("int"),
-        before.rlike(r"[\"']$").cast("int"),
-        before.rlike(r"(?i)(?:token|key|secret|password)\W*$").cast("int"),
+        F.length(F.regexp_replace(value, "[^AEIOUaeiou]", "")),
+        F.array_max(F.transform(F.split(value, "[^A-Za-z]+"), F.length)),
+        F.array_max(F.transform(F.split(value, "[^0-9]+"), F.length)),
         before.rlike(r"(?i)(?:version|page|figure|section|chapter|isbn|no|year)\W*$").cast("int"),
-        before.rlike(r"\+$|[0-9]$").cast("int"),
+        before.rlike(r"[A-Za-z0-9_+]$").cast("int"),
     ]
 
 
+def _harmless(kind: str) -> list[str]:
+    """Made-up values of the same length that are nobody's: dates, spans of years and
+    amounts; names of files, variables and chapters."""
+    if kind == "number":
+        dates = [f"{1950 + 7 * i % 90}-{1 + i % 12:02}-{1 + i % 28:02}" for i in range(60)]
+        turned = [f"{1 + i % 28}.{1 + i % 12}.{1950 + 11 * i % 90}" for i in range(60)]
+        years = [f"{1800 + 3 * i}-{1810 + 3 * i}" for i in range(60)]
+        return dates + turned + years + [f"{1 + i % 900}.{i * 37 % 1000:03}.000" for i in range(60)]
+    words = ("report", "chapter", "figure", "version", "customer", "table", "final", "summary", "index", "value")
+    return [f"{a}_{b}_{(7 * i + k) % 2030}" for i, a in enumerate(words) for k, b in enumerate(words) for _ in range(2)]
+
+
 @dataclass
 class BoostedTrees:
     """Trees of two levels: (feature, cut, ((feature, cut, low, high), (…))).
-    Their sum is a log-odds; spans at or above `threshold` are personal data."""
+    Their sum is a log-odds; spans at or above `threshold` are personal data.
+    `precision` is the share of personal ones among the examples so chosen that the
+    trees were not fitted on."""
 
     trees: list[tuple]
     threshold: float
+    precision: float | None = None
 
     @classmethod
     def fit(
@@ -176,8 +226,9 @@ class BoostedTrees:
         ranked, personal = np.sort(score[held]), np.sort(score[held & (y == 1)])
         for cut in np.unique(personal):
             chosen = len(ranked) - np.searchsorted(ranked, cut)
-            if len(personal) - np.searchsorted(personal, cut) >= precision * chosen:
-                return cls(trees, float(cut) - 1e-6)
+            right = len(personal) - np.searchsorted(personal, cut)
+            if right >= precision * chosen:
+                return cls(trees, float(cut) - 1e-6, float(right / chosen))
         return cls(trees, float("inf"))
 
     def chooses(self, features: list[Column]) -> Column:
@@ -209,7 +260,7 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda other: (other.start < span.end) & (span.start < other.end))
 
 
-def _proposals(docs: DataFrame, text: str) -> DataFrame:
+def _proposals(docs: DataFrame, text: str, column: str = "found") -> DataFrame:
     """`docs` with the spans of each base kind and the proposals of each generator."""
     whole = F.coalesce(F.col(text), F.lit(""))
     found = F.struct(
@@ -219,37 +270,53 @@ def _proposals(docs: DataFrame, text: str) -> DataFrame:
         ),
         *(_matches(whole, *PROPOSED[kind]).alias(kind) for kind in PROPOSED),
     )
-    return docs.withColumn("found", found)
+    return docs.withColumn(column, found)
 
 
 def _all_base(found: Column) -> Column:
     return F.concat(*(found[kind] for kind in BASE))
 
 
-def train_on(docs: DataFrame, text: str = "text", documents: int = 4000) -> dict[str, BoostedTrees]:
-    """Trees per generator, fitted on the driver from the proposals in about
-    `documents` documents, drawn by a hash of the text.
+def _examples(rows: DataFrame, kind: str) -> DataFrame:
+    """(span, personal) from the proposals of the drawn documents and the made-up ones."""
+    found, introduced = F.col("found"), INTRODUCED[kind]
+
+    def weakly(span: Column) -> Column:
+        signal = span.before.rlike(introduced)
+        return signal | span.value.rlike(ISSUED_KEY) if kind == "code" else signal
+
+    # The trees never decide on a proposal that touches a base span.
+    proposals = F.filter(found[kind], lambda s: ~_overlaps(s, _all_base(found)))
+    labelled = F.transform(proposals, lambda s: F.struct(s.alias("span"), weakly(s).alias("personal")))
+    if kind == "number":
+        known = F.transform(
+            F.concat(found.phone, found.card),
+            lambda s: F.struct(
+                s.withField("value", F.regexp_replace(s.value, r"^\+", "")).alias("span"), F.lit(True).alias("personal")
+            ),
+        )
+        labelled = F.concat(labelled, known)
+    made = rows.sparkSession.createDataFrame([(value,) for value in _harmless(kind)], "value string")
+    nobody = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.col("value"), F.lit(" ").alias("before"))
+    return rows.select(F.explode(labelled).alias("e")).select("e.span", "e.personal").unionAll(
+        made.select(nobody.alias("span"), F.lit(False).alias("personal"))
+    )
+
 
-    Proposals that touch a base span are no examples, as the trees never decide on
-    them."""
+def train_on(
+    docs: DataFrame, text: str = "text", documents: int = 4000, examples: int = 20_000
+) -> dict[str, BoostedTrees]:
+    """Trees per generator, fitted on the driver from at most `examples` different
+    examples in about `documents` documents, both drawn by hashes, so that the same
+    documents give the same trees. Copies of a text count once."""
     share = documents / max(1, docs.count())
     drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < 1_000_000 * share)
-    rows = _proposals(drawn.select(text), text)
+    rows = _proposals(drawn.select(text).distinct(), text)
     models = {}
     for kind in PROPOSED:
-        examples = rows.select(
-            F.explode(
-                F.transform(
-                    F.filter(f"found.{kind}", lambda s: ~_overlaps(s, _all_base(F.col("found")))),
-                    lambda s: F.struct(
-                        F.array(*_features(s)).alias("x"),
-                        s.before.rlike(INTRODUCED[kind]).alias("y"),
-                    ),
-                )
-            ).alias("example")
-        ).select("example.*")
-        # Sorted, so that the same sample gives the same trees.
-        sample = sorted((tuple(r["x"]), r["y"]) for r in examples.limit(10 * documents).collect())
+        found = _examples(rows, kind).select(F.array(*_features(F.col("span"))).alias("x"), "span.value", "personal")
+        drawn = found.distinct().orderBy(F.xxhash64("value"), "x", "personal").limit(examples)
+        sample = [(tuple(r["x"]), r["personal"]) for r in drawn.collect()]
         models[kind] = BoostedTrees.fit([x for x, _ in sample], [y for _, y in sample])
     return models
 
@@ -257,28 +324,29 @@ def train_on(docs: DataFrame, text: str = "text", documents: int = 4000) -> dict
 def personal_spans(
     docs: DataFrame, models: dict[str, BoostedTrees], text: str = "text"
 ) -> DataFrame:
-    """`docs` with `spans`: an array per kind, in the order of KINDS, of structs
-    (start, end) in code points, end exclusive. Null texts have none.
+    """`docs` with `spans` (in place of any column of that name): an array per kind, in
+    the order of KINDS, of structs (start, end) in code points, end exclusive. Null
+    texts have none.
 
     A proposal that touches a span of an earlier kind is dropped."""
 
     def is_personal(kind: str, span: Column) -> Column:
-        chosen = models[kind].chooses(_features(span))
-        return chosen | span.before.rlike(INTRODUCED[kind]) if kind == "number" else chosen
+        return models[kind].chooses(_features(span)) | span.before.rlike(INTRODUCED[kind])
 
     def places(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end")))
 
-    rows = _proposals(docs, text)
-    taken, chosen = _all_base(F.col("found")), []
+    column = f"found_{uuid.uuid4().hex[:8]}"
+    rows = _proposals(docs, text, column)
+    taken, chosen = _all_base(F.col(column)), []
     for kind in PROPOSED:
         own = F.filter(
-            F.col(f"found.{kind}"),
+            F.col(f"{column}.{kind}"),
             lambda s: is_personal(kind, s) & ~_overlaps(s, taken),
         )
         chosen.append(places(own).alias(kind))
-    spans = F.struct(*(places(F.col(f"found.{kind}")).alias(kind) for kind in BASE), *chosen)
-    return rows.withColumn("spans", spans).drop("found")
+    spans = F.struct(*(places(F.col(f"{column}.{kind}")).alias(kind) for kind in BASE), *chosen)
+    return rows.withColumn("spans", spans).drop(column)
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -298,16 +366,26 @@ def redacted(text: Column, spans: Column) -> Column:
         )
     )
 
-    def rebuild(tagged: Column) -> Column:
-        def piece(s: Column, i: Column) -> Column:
-            earlier = F.transform(F.slice(tagged, 1, i), lambda e: e.end)
-            done = F.coalesce(F.array_max(earlier), F.lit(0))
-            gap = F.substring(text, done + 1, F.greatest(s.start - done, F.lit(0)))
+    def rebuild(tagged: Column, blocks: Column, ends: Column) -> Column:
+        def between(begin: Column, end: Column) -> Column:
+            """A part of the text, cut from the blocks that hold it."""
+            first = F.floor(begin / _TEXT_BLOCK).cast("int")
+            count = F.floor(F.greatest(end - 1, begin) / _TEXT_BLOCK).cast("int") - first + 1
+            held = F.array_join(F.slice(blocks, first + 1, count), "")
+            return F.substring(held, begin - first * _TEXT_BLOCK + 1, F.greatest(end - begin, F.lit(0)))
+
+        def piece(s: Column, done: Column) -> Column:
             tag = F.concat(F.lit("<"), s.kind, F.lit(">"))
-            return F.concat(gap, F.when(s.start >= done, tag).otherwise(""))
+            return F.concat(between(done, s.start), F.when(s.start >= done, tag).otherwise(""))
 
         last = F.array_max(F.transform(tagged, lambda e: e.end))
-        rest = F.substring(text, last + 1, F.length(text))
-        return F.concat(F.array_join(F.transform(tagged, piece), ""), rest)
+        return F.concat(F.array_join(F.zip_with(tagged, ends, piece), ""), between(last, F.length(text)))
+
+    starts = F.sequence(F.lit(0), F.floor(F.length(text) / _TEXT_BLOCK).cast("int"))
+    blocks = F.transform(starts, lambda i: F.substring(text, i * _TEXT_BLOCK + 1, F.lit(_TEXT_BLOCK)))
+
+    def clean(tagged: Column) -> Column:
+        ends = _running(F.transform(tagged, lambda e: e.end), F.lit(0), lambda most, end: F.greatest(most, end))
+        return _with(blocks, lambda b: _with(ends, lambda e: rebuild(tagged, b, e)))
 
-    return F.when(F.size(tagged) > 0, _with(tagged, rebuild)).otherwise(text)
+    return F.when(F.size(tagged) > 0, _with(tagged, clean)).otherwise(text)

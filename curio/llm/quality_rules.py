@@ -4,9 +4,10 @@ All measures are column expressions over the whole text. A document's shares of
 symbols and repeated lines are compared with limits. Failures are summed per
 host, and each host's failure rate is drawn towards that of all hosts by a beta
 prior estimated from the hosts themselves, so that a host with few documents is
-not judged by one of them. Only on a host whose record is clearly better than
-that of all hosts may a document exceed a limit, short of gross excess. A document
-within all limits is kept wherever it comes from.
+not judged by one of them. The limits of a host's documents then scale with its
+record: the mean rate of all hosts divided by its own, from half to twice the plain
+limits. So a doubtful document stays on a host of good record and goes on a bad one,
+while a document far within the limits is kept wherever it comes from.
 """
 
 from __future__ import annotations
@@ -26,12 +27,8 @@ WINDOW = 5
 #: Largest tolerated share of symbols among word characters, and of repeated lines.
 SYMBOL_LIMIT = 0.10
 LINE_LIMIT = 0.30
-#: How far a document may exceed a limit on a host of good record.
-GROSS = 2.0
-#: A host's record is good if its failure rate, after shrinking and with CERTAINTY
-#: standard deviations on top, is below this share of the mean rate of all hosts.
-GOOD_RECORD = 0.5
-CERTAINTY = 2.0
+#: How far a host's record may tighten and widen the limits.
+TIGHTEST, WIDEST = 0.5, 2.0
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -132,7 +129,8 @@ def _excess() -> Column:
 
 
 def host_records(measures: DataFrame, host: str) -> DataFrame:
-    """Per host: failures, documents, the shrunk failure rate and whether the record is good.
+    """Per host: failures, documents, the shrunk failure rate and `allowance`, by which
+    its documents' limits are multiplied.
 
     The prior's mean and strength come from the mean and variance of the hosts'
     own rates (method of moments), each host weighing as much as any other."""
@@ -153,20 +151,19 @@ def host_records(measures: DataFrame, host: str) -> DataFrame:
     shrunk = (F.col("failed") + F.col("mean") * F.col("strength")) / (
         F.col("documents") + F.col("strength")
     )
-    deviation = F.sqrt(
-        F.col("rate") * (1 - F.col("rate")) / (F.col("documents") + F.col("strength") + 1)
-    )
-    good = F.col("rate") + CERTAINTY * deviation < GOOD_RECORD * F.col("mean")
     # The prior is a single row.
     rated = hosts.crossJoin(F.broadcast(prior)).withColumn("rate", shrunk)
-    return rated.select(host, "failed", "documents", "rate", good.alias("good"))
+    # Without any failure all records are alike.
+    own = F.when(F.col("rate") > 0, F.col("mean") / F.col("rate")).otherwise(1.0)
+    allowance = F.greatest(F.lit(TIGHTEST), F.least(F.lit(WIDEST), own))
+    return rated.select(host, "failed", "documents", "rate", allowance.alias("allowance"))
 
 
 def judge(
     docs: DataFrame, host: str = "source", text: str = "text", carry_text: bool = True
 ) -> DataFrame:
-    """`docs` with columns measures, base_failed and kept; other columns stay, the
-    text only with `carry_text`.
+    """`docs` with columns measures, base_failed and kept, which replace any of these
+    names; other columns stay, the text only with `carry_text`.
 
     Rows without a host share one record. The measured rows are written once to
     the shared folder, as hosts must be judged before documents are."""
@@ -176,13 +173,13 @@ def judge(
     rows = measured(docs, text).withColumn(key, F.coalesce(F.col(host), F.lit("")))
     (rows if carry_text else rows.drop(text)).write.parquet(f"{folder}/measured")
     rows = spark.read.parquet(f"{folder}/measured")
-    host_records(rows, key).where("good").select(key).write.parquet(f"{folder}/good-hosts")
+    hosts = host_records(rows, key).select(key, F.col("allowance").alias(f"{key}_allowance"))
+    hosts.write.parquet(f"{folder}/hosts")
     # Read back, the list has a known size, by which Spark picks the join.
-    good = spark.read.parquet(f"{folder}/good-hosts").withColumn(f"{key}_good", F.lit(True))
-    allowance = F.when(F.col(f"{key}_good"), GROSS).otherwise(1.0)
+    hosts = spark.read.parquet(f"{folder}/hosts")
     return (
-        rows.join(good, key, "left")
+        rows.join(hosts, key)
         .withColumn("base_failed", base_failed())
-        .withColumn("kept", ~base_failed() & (_excess() <= allowance))
-        .drop(key, f"{key}_good")
+        .withColumn("kept", ~base_failed() & (_excess() <= F.col(f"{key}_allowance")))
+        .drop(key, f"{key}_allowance")
     )

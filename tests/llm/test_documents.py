@@ -47,6 +47,19 @@ def test_fixed_formats_equal_plain_matching_and_are_redacted(spark):
         assert (row.clean is None) == (row.text is None)
 
 
+def test_a_text_of_very_many_spans_is_found_and_redacted(spark):
+    rng = np.random.default_rng(9)
+    addresses = [".".join(map(str, a)) for a in rng.integers(0, 256, (70_000, 4))]  # made-up addresses
+    texts = [" é ".join(addresses), "x@y.z " + "é" * 9000 + " a1.2.3.4.5.6.7.8@h.i " + "b" * 9000]
+    docs = spark.createDataFrame([(t, "kept") for t in texts], "text string, found string")
+    none = {kind: personal_data.BoostedTrees([], float("inf")) for kind in personal_data.PROPOSED}
+    found = personal_data.personal_spans(docs, none)
+    many, few = found.select("*", personal_data.redacted(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert [texts[0][s.start : s.end] for s in many.spans.ip] == addresses and many.found == "kept"
+    assert many.clean == " é ".join(["<ip>"] * len(addresses))
+    assert few.clean == "<email> " + "é" * 9000 + " <email> " + "b" * 9000
+
+
 def test_numbers_are_proposed_whatever_follows_them(spark):
     # Made-up numbers.
     numbers = ["030 1234567", "(0)17-555.0199", "4111111111111112", "12 345"]
@@ -89,6 +102,37 @@ def test_trees_add_introduced_codes_and_leave_plain_text(spark):
     assert [r.text for r in rows if bool(r.spans.code) != r.text.startswith("token")] == []
 
 
+def test_trees_find_codes_that_no_word_introduces(spark):
+    draw = np.random.default_rng(3)
+
+    def code(letters, size):
+        return "".join(draw.choice(list(letters), size)) + "7"  # made-up codes
+
+    hexadecimal = [code("0123456789abcdef", 39) for _ in range(90)]
+    texts = [f"password={c} and" for c in hexadecimal[:60]] + [f"so {c} was" for c in hexadecimal[60:]]
+    plain = [f"see report_of_chapter_{i} there" for i in range(60)]
+    docs = spark.createDataFrame([(t,) for t in [*texts, *plain]], "text string")
+    models = personal_data.train_on(docs.where("text like 'password%' or text like 'see%'"))
+    chosen = {r.text for r in personal_data.personal_spans(docs, models).collect() if r.spans.code}
+    assert models["code"].precision >= 0.9 and len(chosen & set(texts[60:])) >= 27 and not chosen & set(plain)
+
+
+def test_trees_reach_what_single_cuts_cannot():
+    draw = np.random.default_rng(1)
+    x = draw.integers(0, 9, (900, 3))
+    y = (x[:, 0] > 4) & (x[:, 1] > 4)
+    trees = personal_data.BoostedTrees.fit(x, y)
+
+    def score(row):
+        total = 0
+        for feature, cut, sides in trees.trees:
+            below, at, low, high = sides[int(row[feature] > cut)]
+            total += low if row[below] <= at else high
+        return total
+
+    assert [score(r) >= trees.threshold for r in x] == y.tolist() and trees.precision == 1
+
+
 def test_measures_equal_plain_counting(spark):
     texts = ["a a a a a a a b", "a b c d e f a b c d e", "", None, "\n\n x\n x\nx", "a b c d", "ß é 😀\t\x0bq #$", "w " * 3000]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
@@ -104,25 +148,44 @@ def test_measures_equal_plain_counting(spark):
         assert own.n_symbols == len(re.findall(r"[#*$%&|<>]", text or ""))
 
 
-def test_a_bad_host_loses_doubtful_documents_and_keeps_clean_ones(spark):
-    clean, doubtful, bad = (" ".join(f"w{i}{c}" for i in range(40)) for c in ("", "#" * 0, ""))
-    doubtful = clean + " " + "#" * 16
-    rows = [("bad", "few words")] * 30 + [("bad", clean), ("bad", doubtful)]
-    rows += [("good", clean)] * 30 + [("good", doubtful), (None, clean)]
-    judged = quality_rules.judge(spark.createDataFrame(rows, "source string, text string"))
-    kept = {(r.source, r.text): r.kept for r in judged.collect()}
-    assert kept["bad", clean] and kept["good", clean] and kept[None, clean]
-    assert kept["good", doubtful] and not kept["bad", doubtful] and not kept["bad", "few words"]
+CLEAN = " ".join(f"w{i}" for i in range(40))
+
+
+def with_symbols(share):
+    """A clean text whose share of symbols is about this part of the limit."""
+    return CLEAN + " " + "#" * round(len(CLEAN.replace(" ", "")) * share * 0.1)
 
 
-def test_only_a_clearly_better_host_may_exceed_a_limit(spark):
-    clean = " ".join(f"w{i}" for i in range(40))
-    doubtful = clean + " " + "#" * 16
-    rows = [(host, text) for host in "abc" for text in ["few words"] * 20 + [clean] * 79 + [doubtful]]
-    rows += [("best", clean)] * 199 + [("best", doubtful), ("new", doubtful), ("small", clean)]
+def test_a_host_record_scales_the_limits_of_its_documents(spark):
+    doubtful, borderline = with_symbols(1.3), with_symbols(0.9)
+    rows = [("bad", "few words")] * 70 + [("bad", CLEAN)] * 27 + [("middling", "few words")] * 15 + [("middling", CLEAN)] * 82
+    rows += [("good", CLEAN)] * 97 + [("new", CLEAN), (None, CLEAN)]
+    rows += [(host, text) for host in ("bad", "middling", "good") for text in (doubtful, borderline)]
     judged = quality_rules.judge(spark.createDataFrame(rows, "source string, text string"))
-    kept = {r.source for r in judged.where("kept").collect() if r.text == doubtful}
-    assert kept == {"best"} and judged.where("kept").count() == 3 * 79 + 199 + 2
+    kept = {(r.source, r.text) for r in judged.collect() if r.kept}
+    assert {host for host, text in kept if text == CLEAN} == {"bad", "middling", "good", "new", None}
+    assert {host for host, text in kept if text == doubtful} == {"good"}
+    assert {host for host, text in kept if text == borderline} == {"middling", "good"}
+    assert not any(text == "few words" for _, text in kept)
+
+
+def test_rates_are_drawn_to_the_mean_of_all_hosts(spark):
+    made = {"a": (30, 100), "b": (10, 100), "c": (0, 100), "d": (1, 1), "e": (2, 40)}
+    rows = [(h, "few" if i < failed else CLEAN) for h, (failed, count) in made.items() for i in range(count)]
+    measured = quality_rules.measured(spark.createDataFrame(rows, "source string, text string"))
+    rates = np.array([failed / count for failed, count in made.values()])
+    strength = max(1, rates.mean() * (1 - rates.mean()) / rates.var() - 1)
+    for r in quality_rules.host_records(measured, "source").collect():
+        failed, count = made[r.source]
+        shrunk = (failed + rates.mean() * strength) / (count + strength)
+        assert (r.failed, r.documents) == (failed, count) and abs(r.rate - shrunk) < 1e-9
+        assert abs(r.allowance - min(2, max(0.5, rates.mean() / shrunk))) < 1e-9
+
+
+def test_quality_without_failures_or_rows(spark):
+    docs = spark.createDataFrame([("a", CLEAN, 1), (None, CLEAN, 2)], "source string, text string, kept int")
+    assert [r.kept for r in quality_rules.judge(docs).collect()] == [True, True]
+    assert quality_rules.judge(docs.limit(0)).collect() == []
 
 
 @pytest.mark.parametrize("compared", [10_000, 4])
