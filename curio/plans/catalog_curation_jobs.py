@@ -53,16 +53,16 @@ def curate(spark: SparkSession, folder: str, out_dir: str | None = None) -> Data
     """Pre-load curation of every project; writes kept and rejected projects.
 
     Returns one row per project with the first rejecting step (null = kept),
-    read back from the two written tables.
+    read back from the written table.
     """
     t = Tables(spark, folder)
     out = out_dir or run_dir(spark, "curate")
     curated = cc.curate_catalog(t.catalog_projects, t.catalog_files)
     cols = [c for c in t.catalog_projects.columns] + ["dropped_by"]
-    curated.filter(F.col("dropped_by").isNull()).select(*cols).write.mode("overwrite").parquet(f"{out}/kept")
-    curated.filter(F.col("dropped_by").isNotNull()).select(*cols).write.mode("overwrite").parquet(f"{out}/rejected")
-    back = spark.read.parquet(f"{out}/kept").unionByName(spark.read.parquet(f"{out}/rejected"))
-    return back.select(F.col("id").alias("project_id"), "dropped_by")
+    # One write, so that the plan runs once: `kept=true` and `kept=false` are a folder each.
+    judged = curated.select(*cols, F.col("dropped_by").isNull().alias("kept"))
+    judged.write.mode("overwrite").partitionBy("kept").parquet(f"{out}/projects")
+    return spark.read.parquet(f"{out}/projects").select(F.col("id").alias("project_id"), "dropped_by")
 
 
 def limit_datasets(spark: SparkSession, folder: str, max_items: int = 1000) -> DataFrame:

@@ -62,22 +62,20 @@ def _named_assets(ds: DataFrame) -> DataFrame:
 def curate_records(ds: DataFrame, out: str, spark: SparkSession, folder: str, with_relevance: bool) -> DataFrame:
     """Pre-steps, optional relevance filter and post-steps; rejected records are
     written with their step and the kept ones returned."""
-    staged = curation.curate(ds, curation.production_pre_steps())
-    rejected = staged.filter(F.col("dropped_by").isNotNull())
-    kept = curation.kept(staged)
+    # Verdicts are stored before kept and rejected records part ways, so each is made once.
+    curation.curate(ds, curation.production_pre_steps()).write.mode("overwrite").parquet(f"{out}/screened")
+    screened = spark.read.parquet(f"{out}/screened")
+    rejected, kept = screened.filter("dropped_by is not null"), curation.kept(screened)
     if with_relevance:
         t = Tables(spark, folder)
-        centroid = relevance.centroid_values(t.reference_texts)
         scored = relevance.keyword_score(relevance.normalize_text(kept))
-        judged = relevance.metadata_relevance_filter(scored, t.record_vectors, centroid)
-        judged = judged.withColumns(
-            {
-                "dropped_by": F.when(~F.col("kept"), F.lit("metadata_relevance_filter")),
-                "dropped_stage": F.when(~F.col("kept"), F.lit("pre")),
-            }
-        ).drop("kept", "reason", "text", "score", "similarity")
-        rejected = rejected.unionByName(judged.filter(F.col("dropped_by").isNotNull()), allowMissingColumns=True)
-        kept = judged.filter(F.col("dropped_by").isNull()).drop("dropped_by", "dropped_stage")
+        judged = relevance.metadata_relevance_filter(scored, t.record_vectors, relevance.centroid_values(t.reference_texts))
+        step = F.when(~F.col("kept"), F.lit("metadata_relevance_filter"))
+        judged = judged.withColumn("dropped_by", step).drop("kept", "reason", "text", "score", "similarity")
+        judged.write.mode("overwrite").parquet(f"{out}/judged")
+        judged = spark.read.parquet(f"{out}/judged")
+        rejected = rejected.unionByName(judged.filter("dropped_by is not null"), allowMissingColumns=True)
+        kept = judged.filter("dropped_by is null").drop("dropped_by")
     rejected.select("page_id", "position", "source_dataset_id", "source_url", "title", "dropped_by").write.mode(
         "overwrite"
     ).parquet(f"{out}/rejected")
@@ -503,9 +501,8 @@ def run_summary(
     records = harvest.deduplicate_across_queries(landed.read_zenodo_records(t.api_pages))
     records.write.mode("overwrite").parquet(f"{out}/records")
     records = spark.read.parquet(f"{out}/records")
-    staged = curation.curate(records, curation.production_pre_steps())
-    transformed = curation.kept(staged)
     kept = curate_records(records, out, spark, folder, True)
+    transformed = spark.read.parquet(f"{out}/screened").filter("dropped_by is null")
 
     outcomes = t.fetch_outcomes
     ok = downloads.attempt_succeeded(F.col("http_status"), F.col("content_type"), F.col("checksum_sha256"))
