@@ -1,7 +1,8 @@
 """Jobs that look after a catalogue, against plain Python over the same tables."""
 
+import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -94,3 +95,25 @@ def test_each_threshold_counts_what_the_filter_would_keep(spark, folder):
         known = [any(suffix(a.local_filename, a.asset_url) in vocabulary.ANALYSIS_SUFFIXES for a in r.assets) for r in judged]
         kept = sum(k and r.kept for k, r in zip(known, judged))
         assert found[percent] == (kept, sum(r.kept for r in judged) - kept, kept / sum(known) if any(known) else None)
+
+
+def test_phrases_that_find_more_than_chance(spark, folder):
+    def pairs(text):
+        words = re.findall(r"[^\W_]+", re.sub(r"<[^>]*>", "", html.unescape(text or "")))
+        return {f"{a} {b}".lower() for a, b in zip(words, words[1:])}
+
+    datasets, hits, total = Counter(), Counter(), []
+    kept = {(r.page_id, r.position) for r in harvest_jobs.deduplicate_across_queries(spark, folder).collect()}
+    for r in harvest_jobs.read_zenodo_records(spark, folder).collect():
+        if (r.page_id, r.position) in kept:
+            total.append(any(suffix(a.local_filename, a.asset_url) in vocabulary.ANALYSIS_SUFFIXES for a in r.assets))
+            own = set().union(*map(pairs, [r.title, r.description, *r.keywords]))
+            datasets.update(own)
+            hits.update(own if total[-1] else ())
+    searched = set().union(*(pairs(r["query_string"]) for r in table(folder, "api_pages")))
+    want = {
+        (p, datasets[p], n, n / datasets[p]) for p, n in hits.items()
+        if n >= 5 and p not in searched and n / datasets[p] > sum(total) / len(total)
+    }
+    found = {tuple(r) for r in upkeep_jobs.new_search_phrases(spark, folder).collect()}
+    assert found == want and found
