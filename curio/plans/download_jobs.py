@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from curio.functions import vocabulary as V
 from curio.functions.paths import asset_class, asset_suffix, suffix_of
-from curio.operators import archives, cleaning, downloads, fetching, merges
+from curio.operators import archives, cleaning, dataverse, downloads, fetching, merges
 from curio.session import run_dir
+from curio.sources import landed
 from curio.sources.tables import Tables
 
 RESULT = ["file_id", "project_id", "status", "attempts", "size_bytes", "checksum_sha256", "error_message"]
@@ -168,3 +169,46 @@ def import_ready_projects(spark: SparkSession, folder: str, out_dir: str | None
         f"{out}/files_at_hand"
     )
     return found
+
+
+def latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """(project_url, persons, keywords, license) from the page fetched last of all
+    zenodo, dataverse and QDR pages that show the project."""
+    t = Tables(spark, folder)
+    found = [
+        landed.read_zenodo_records(t.api_pages),
+        dataverse.attach_file_listings(landed.read_dataverse_records(t.api_pages), t.detail_pages),
+        dataverse.attach_file_listings(landed.read_qdr_records(t.api_pages), t.detail_pages, dialect="qdr"),
+    ]
+    columns = ["source_url", "page_id", "position", "persons", "keywords", "license"]
+    rows = found[0].select(columns).unionByName(found[1].select(columns)).unionByName(found[2].select(columns))
+    rows = rows.join(t.api_pages.select("page_id", "fetched_at"), "page_id")
+    last = F.max_by(F.struct("persons", "keywords", "license"), F.struct("fetched_at", "page_id", "position"))
+    return rows.groupBy(F.col("source_url").alias("project_url")).agg(last.alias("r")).select("project_url", "r.*")
+
+
+def archive_import_package(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """A document for every import-ready project: its files at hand, people, keywords and
+    licence. Written as JSON, a line for each project, under `documents`."""
+    out = out_dir or run_dir(spark, "archive_import_package")
+    ready = import_ready_projects(spark, folder, f"{out}/ready").select("project_id")
+    at_hand = spark.read.parquet(f"{out}/ready/files_at_hand")
+    # A project's document has all of its files, so they end in one row.
+    files = at_hand.groupBy("project_id").agg(
+        F.sort_array(F.collect_list(F.struct("name", "size_bytes", "asset_type"))).alias("files")
+    )
+    projects = Tables(spark, folder).catalog_projects.select(
+        F.col("id").alias("project_id"), "project_url", "title", "description"
+    )
+    projects = cleaning.clean_descriptions(projects.join(ready, "project_id"))
+    packed = projects.join(files, "project_id").join(latest_records(spark, folder), "project_url", "left").select(
+        "project_id", "project_url", "title", "description", F.nullif("license", F.lit("")).alias("license"),
+        F.coalesce("persons", F.array().cast("array<struct<name:string,role:string>>")).alias("persons"),
+        F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
+        F.transform(
+            "files",
+            lambda f: F.struct(f["name"].alias("file_name"), f["asset_type"].alias("asset_type"), f["size_bytes"].alias("size_bytes")),
+        ).alias("files"),
+    )
+    packed.write.mode("overwrite").option("ignoreNullFields", False).json(f"{out}/documents")
+    return spark.read.schema(packed.schema).json(f"{out}/documents")
