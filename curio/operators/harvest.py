@@ -11,7 +11,6 @@ a large share of the input never lands whole in one task.
 from __future__ import annotations
 
 import logging
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -228,18 +227,31 @@ def upsert_documents(current: DataFrame | None, ds: DataFrame, source_name: str)
 # ---------------------------------------------------------------------------
 
 _NON_WORD = r"[^\p{L}\p{N}]+"
-MAX_QUERIES = 10_000
 
 
-def _normalise_words(text: str) -> list[str]:
-    return [w for w in re.split(r"[^\w]+|_", text.lower()) if w]
+def _words(text: Column) -> Column:
+    """Lower-cased words of text, parted by one space."""
+    return F.trim(F.regexp_replace(F.lower(text), _NON_WORD, " "))
 
 
-def parse_text_query(query: str) -> tuple[list[str], list[str]]:
-    """Quoted phrases and unquoted words of a text query, normalised."""
-    phrases = [" ".join(_normalise_words(p)) for p in re.findall(r'"([^"]*)"', query)]
-    rest = re.sub(r'"[^"]*"', " ", query)
-    return [p for p in phrases if p], _normalise_words(rest)
+def search_terms(queries: DataFrame) -> DataFrame:
+    """`queries` (query_rank, query_string) with what a dataset needs to be a hit.
+
+    `terms` are the words and quoted phrases that its text must hold. `token` is one
+    word or file suffix that every hit has: of a text query the longest word, as long
+    words tend to be rare. A query without any word finds nothing and is left out.
+    """
+    query = F.col("query_string")
+    phrases = F.transform(F.regexp_extract_all(query, F.lit('"([^"]*)"')), _words)
+    single = F.split(_words(F.regexp_replace(query, '"[^"]*"', " ")), " ")
+    terms = F.filter(F.array_distinct(F.concat(phrases, single)), lambda term: term != "")
+    by_length = F.transform(
+        F.split(F.array_join("terms", " "), " "), lambda w: F.struct(F.length(w).alias("length"), w.alias("word"))
+    )
+    is_suffix = query.startswith(".")
+    parsed = queries.withColumn("terms", F.when(is_suffix, F.array().cast("array<string>")).otherwise(terms))
+    token = F.when(is_suffix, F.lower(query)).otherwise(F.array_max(by_length)["word"])
+    return parsed.withColumn("token", token).filter(F.col("token") != "")
 
 
 def searchable_text(ds: DataFrame) -> Column:
@@ -249,39 +261,22 @@ def searchable_text(ds: DataFrame) -> Column:
     return F.concat(F.lit(" "), F.regexp_replace(F.lower(joined), _NON_WORD, " "), F.lit(" "))
 
 
-def search_catalog(ds: DataFrame, queries: list[tuple[int, str]]) -> DataFrame:
-    """One row per (dataset, query) hit.
+def search_catalog(ds: DataFrame, queries: DataFrame) -> DataFrame:
+    """One row per (dataset, query) hit; `queries` has query_rank and query_string.
 
-    The query list is configuration, bounded in size, so each query becomes a
-    column expression and all of them are evaluated in one pass over the
-    datasets: no join, no shuffle.
+    Queries are looked up by the distinct words and suffixes of each dataset, so a
+    text is read once however many queries there are, and only queries whose token it
+    has are checked in full. `queries` should be a stored table: Spark then knows its
+    size, and sends it to every task if it is small.
     """
-    if len(queries) > MAX_QUERIES:
-        raise ValueError(f"{len(queries)} queries exceed the limit of {MAX_QUERIES}")
-    text = F.col("_text")
-    hits = []
-    for rank, q in queries:
-        if q.startswith("."):
-            ext = q.lower()
-            pred = F.exists(
-                F.coalesce(F.col("assets"), F.array()),
-                lambda a: asset_suffix(a["local_filename"], a["asset_url"]) == F.lit(ext),
-            )
-        else:
-            phrases, words = parse_text_query(q)
-            terms = phrases + words
-            if not terms:
-                continue
-            pred = F.lit(True)
-            for t in terms:
-                pred = pred & text.contains(f" {t} ")
-        hits.append(F.when(pred, F.struct(F.lit(rank).alias("query_rank"), F.lit(q).alias("query_string"))))
-    if not hits:
-        return ds.limit(0).select("page_id", "position", "source_dataset_id", F.lit(0).alias("query_rank"), F.lit("").alias("query_string"))
-    tagged = ds.withColumn("_text", searchable_text(ds)).select(
-        "page_id", "position", "source_dataset_id", F.explode(F.array_compact(F.array(*hits))).alias("h")
-    )
-    return tagged.select("page_id", "position", "source_dataset_id", "h.query_rank", "h.query_string")
+    key = ["page_id", "position", "source_dataset_id"]
+    assets = F.coalesce("assets", F.array())
+    suffixes = F.transform(assets, lambda a: asset_suffix(a["local_filename"], a["asset_url"]))
+    texts = ds.select(*key, searchable_text(ds).alias("text"), suffixes.alias("suffixes"))
+    tokens = F.array_distinct(F.concat(F.split(F.trim("text"), " "), "suffixes"))
+    found = texts.select(*key, "text", F.explode(tokens).alias("token")).join(search_terms(queries), "token")
+    holds_all = F.forall("terms", lambda term: F.contains(F.col("text"), F.concat(F.lit(" "), term, F.lit(" "))))
+    return found.filter(holds_all).select(*key, "query_rank", "query_string")
 
 
 def query_overlap(ds: DataFrame) -> DataFrame:

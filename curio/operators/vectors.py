@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +43,13 @@ def _reference_matrix(references: DataFrame, id_col: str) -> tuple[np.ndarray, n
     return ids, mat
 
 
+def _of_length(records: DataFrame, dims: int) -> DataFrame:
+    """`records`, where reading a vector of another length than `dims` ends the job."""
+    other = F.concat(F.lit(f"expected {dims} values in the vector of record "), F.col("vector_id"))
+    vector = F.when(F.size("embedding") == dims, F.col("embedding")).otherwise(F.raise_error(other))
+    return records.withColumn("embedding", vector)
+
+
 def nearest_records(records: DataFrame, references: DataFrame, k: int = 10, ref_id: str = "text_id") -> DataFrame:
     """For each reference, the k records of highest dot product (ties by lower
     vector_id), ranked from 1. Records without a vector take no part; one of another
@@ -76,9 +84,7 @@ def nearest_records(records: DataFrame, references: DataFrame, k: int = 10, ref_
                 }
             )
 
-    other = F.concat(F.lit(f"expected {dims} values in the vector of record "), F.col("vector_id"))
-    vector = F.when(F.size("embedding") == dims, F.col("embedding")).otherwise(F.raise_error(other))
-    usable = records.filter(F.col("embedding").isNotNull()).withColumn("embedding", vector)
+    usable = _of_length(records.filter(F.col("embedding").isNotNull()), dims)
     partial = usable.select("vector_id", "embedding").mapInPandas(partial_top, _NEAREST)
     w = Window.partitionBy("text_id").orderBy(F.col("similarity").desc(), F.col("vector_id").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -135,65 +141,72 @@ def score_relevance(model, records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _assign(centres: list[list[float]]):
-    """(cluster, squared distance) of the nearest centre; ties to the lower cluster."""
-    found = []
-    for j, c in enumerate(centres):
-        lit = F.array(*[F.lit(float(x)) for x in c])
-        d2 = F.aggregate(
-            F.zip_with(F.col("embedding"), lit, lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        )
-        found.append(F.struct(d2.alias("d2"), F.lit(j).alias("cluster")))
-    return F.array_min(F.array(*found))
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each vector (of equally near ones the first) and the squared distance."""
+    distances = np.stack([((vectors - centre) ** 2).sum(axis=1) for centre in centres])
+    return distances.argmin(axis=0), distances.min(axis=0)
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    values = batch["embedding"].flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.float64).reshape(len(batch), -1)
+
+
+def _cluster_sums(points: DataFrame, centres: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, int]:
+    """Per centre the sum of its points' vectors, followed by their number; and how many
+    points had another cluster with the centres `before`."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, changed = np.zeros((len(centres), centres.shape[1] + 1)), 0
+        for batch in batches:
+            vectors = _matrix(batch)
+            cluster, _ = _nearest(vectors, centres)
+            members = (cluster == np.arange(len(centres))[:, None]).astype(np.float64)
+            sums += np.column_stack([members @ vectors, members.sum(axis=1)])
+            changed += len(batch) if before is None else int((_nearest(vectors, before)[0] != cluster).sum())
+        yield pa.RecordBatch.from_pydict({"sums": [sums.ravel()], "changed": [changed]})
+
+    parts = points.mapInArrow(add_up, "sums array<double>, changed long")
+    places = parts.select("changed", F.posexplode("sums")).groupBy("pos").agg(F.sum("col"), F.sum("changed"))
+    rows = sorted(places.collect())
+    if not rows:
+        return np.zeros((len(centres), centres.shape[1] + 1)), 0
+    return np.array([total for _, total, _ in rows]).reshape(len(centres), -1), rows[0][2]
 
 
 def kmeans(points: DataFrame, k: int = 3, max_rounds: int = 50) -> DataFrame:
     """Lloyd's k-means seeded with the k lowest vector_id points.
 
-    Each round is one parallel pass: points are assigned to the nearest of the
-    current centres (a literal expression of k x dimensions values) and summed
-    per cluster with map-side partial aggregation; the same pass counts the
-    points whose cluster differs from the previous round's, and iteration
-    stops when none does. Only k rows of sums reach the driver per round.
+    Each round is one pass over the points: every task assigns its own to the nearest
+    centre and returns one sum per centre, so k rows of sums reach the driver. Iteration
+    stops when no point changes its cluster. Points without a vector take no part; one
+    of another length than the first's ends the job.
     Returns (vector_id, cluster, distance2) for the last assignment.
     """
     from pyspark import StorageLevel
 
     known = points.filter(F.col("embedding").isNotNull()).select("vector_id", "embedding")
-    pts = known.persist(StorageLevel.MEMORY_AND_DISK)
-    seeds = pts.orderBy("vector_id").limit(k).collect()
-    centres = [[float(x) for x in r["embedding"]] for r in seeds]
-    if not centres:
-        pts.unpersist()
+    seeds = known.orderBy("vector_id").limit(k).collect()
+    if not seeds:
         return known.select("vector_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance2"))
-    dims = len(centres[0])
-    before = None  # centres that produced the previous round's assignment
-    used = centres
+    centres = np.array([r["embedding"] for r in seeds], dtype=np.float64)
+    known = _of_length(known, centres.shape[1])
+    cached = known.persist(StorageLevel.MEMORY_AND_DISK)
+    used = None
     for _ in range(max_rounds):
-        used = centres
-        cols = {"c": _assign(used)["cluster"]}
-        if before is not None:
-            cols["p"] = _assign(before)["cluster"]
-        changed_col = F.sum((F.col("p") != F.col("c")).cast("long")) if before is not None else F.lit(0)
-        sums = (
-            pts.withColumns(cols)
-            .groupBy("c")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                changed_col.alias("changed"),
-                *[F.sum(F.col("embedding")[i].cast("double")).alias(f"s{i}") for i in range(dims)],
-            )
-            .collect()
-        )
-        if before is not None and sum(int(r["changed"] or 0) for r in sums) == 0:
+        before, used = used, centres
+        sums, changed = _cluster_sums(cached.select("embedding"), used, before)
+        if not changed:
             break
-        moved = [list(c) for c in centres]
-        for r in sums:
-            if r["n"]:
-                moved[int(r["c"])] = [r[f"s{i}"] / r["n"] for i in range(dims)]
-        before, centres = used, moved
-    pts.unpersist()
-    final = _assign(used)
-    return known.select("vector_id", final["cluster"].cast("int").alias("cluster"), final["d2"].alias("distance2"))
+        size = sums[:, -1:]
+        centres = np.where(size > 0, sums[:, :-1] / np.maximum(size, 1), used)
+    cached.unpersist()
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cluster, distance = _nearest(_matrix(batch), used)
+            yield pa.RecordBatch.from_pydict(
+                {"vector_id": batch["vector_id"], "cluster": cluster.astype(np.int32), "distance2": distance}
+            )
+
+    return known.mapInArrow(assign, "vector_id long, cluster int, distance2 double")

@@ -171,16 +171,12 @@ def reference_corpus(spark: SparkSession, folder: str, limit: int = 500) -> Data
 # Searches ------------------------------------------------------------------
 
 
-def configured_queries(api_pages: DataFrame) -> list[tuple[int, str]]:
-    """The harvest's search strings with their ranks (a configuration-sized list)."""
-    rows = api_pages.select("query_rank", "query_string").distinct().limit(harvest.MAX_QUERIES + 1).collect()
-    return sorted((int(r["query_rank"]), r["query_string"]) for r in rows)
-
-
 def search_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    pages = t.api_pages.filter(F.col("source_name") == ZENODO)
-    return harvest.search_catalog(landed.read_zenodo_records(pages, ZENODO), configured_queries(pages))
+    """Zenodo datasets that each configured search finds, whatever search they were harvested by."""
+    pages = Tables(spark, folder).api_pages.filter(F.col("source_name") == ZENODO)
+    stored = f"{run_dir(spark, 'search_catalog')}/queries"
+    pages.select("query_rank", "query_string").dropna().distinct().write.parquet(stored)
+    return harvest.search_catalog(landed.read_zenodo_records(pages, ZENODO), spark.read.parquet(stored))
 
 
 def query_overlap(spark: SparkSession, folder: str) -> DataFrame:

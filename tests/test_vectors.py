@@ -85,3 +85,17 @@ def test_kmeans_matches_lloyd(spark, folder):
     want = dict(zip(recs.vector_id, assign))
     got = {r["vector_id"]: r["cluster"] for r in H.record_vector_clusters(spark, folder).collect()}
     assert got == want
+
+
+def test_kmeans_of_few_and_repeated_points(spark):
+    def clusters(rows):
+        points = spark.createDataFrame(rows, "vector_id long, embedding array<float>")
+        return sorted(map(tuple, vectors.kmeans(points, k=2).collect()))
+
+    assert clusters([(1, None)]) == []
+    assert clusters([(5, [1.0, 2.0])]) == [(5, 0, 0.0)]
+    same = [(n, [1.0, 0.0]) for n in range(4)]
+    assert clusters(same) == [(n, 0, 0.0) for n in range(4)]
+    assert clusters([(0, [0.0, 0.0]), (1, [1.0, 0.0]), (2, [5.0, 0.0]), (3, None)]) == [(0, 0, 0.25), (1, 0, 0.25), (2, 1, 0.0)]
+    with pytest.raises(Exception, match="vector of record 9"):
+        clusters([(1, [1.0, 0.0]), (2, [0.0, 0.0]), (9, [1.0])])
