@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 
 from curio.session import run_dir
 
+#: Queries compared with a slice of candidates at once.
 QUERIES_AT_ONCE = 2048
+#: Room for the queries that one pass over the candidates answers.
+PASS_BYTES = 64 << 20
 #: The longest vectors, which give every query a first k-th best score.
 HEAD = 2048
 SAMPLE = 4096
@@ -79,17 +82,20 @@ def whole_components(vector: Column, scale: int = 256) -> Column:
     )
 
 
-def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def top_inner_products(
+    vectors: DataFrame, is_query: Column, k: int = 5, pass_bytes: int = PASS_BYTES
+) -> DataFrame:
     """For each row of `vectors` (vec_id, vector) that `is_query` selects: the `k`
     rows of largest inner product among all others, ties to the smaller vec_id.
 
     Components must be whole numbers (as doubles) whose products sum to less than
     2^53, so that scores are exact. Null vectors take no part; shorter vectors
-    count as filled up with zeros; a repeated vec_id asks once and is never its own
-    match. Returns query_id, rank (from 1), vec_id and score.
+    count as filled up with zeros; a repeated vec_id asks once, with the first of its
+    vectors in their order as arrays, and is never its own match. Returns query_id,
+    rank (from 1), vec_id and score.
 
-    Queries are taken in blocks of about QUERIES_AT_ONCE, each compared with all
-    candidates in one pass, so neither side has to fit in memory."""
+    One pass over all candidates answers as many queries as fit in `pass_bytes`, so
+    neither side has to fit in memory."""
     spark = vectors.sparkSession
     folder = run_dir(spark, "vector-search")
     vectors = vectors.where("vector is not null")
@@ -110,23 +116,29 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     sampled = _matrix(sample["vector"].combine_chunks(), width)
     rotation = np.linalg.svd(sampled.T @ sampled)[0] if len(sampled) else np.eye(width)
 
-    queries = candidates.where("asks").select("vec_id", "vector").dropDuplicates(["vec_id"])
-    blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
-    for number in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
-        best = _Best(
-            block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks(), width), rotation, k
-        )
-        if len(block) and len(head):
+    asking = candidates.where("asks")
+    # A query takes its vector, the rotated one, and k scores and ids.
+    passes = max(1, -(-asking.count() * 16 * (width + k) // pass_bytes))
+    number = F.pmod(F.xxhash64("vec_id"), F.lit(passes)).alias("pass")
+    queries = asking.groupBy("vec_id").agg(F.min("vector").alias("vector")).select("*", number)
+    queries.write.partitionBy("pass").parquet(f"{folder}/queries")
+    queries = spark.read.schema(queries.schema).parquet(f"{folder}/queries")
+    for number in range(passes):
+        asked = queries.where(F.col("pass") == number).select("vec_id", "vector").toArrow()
+        blocks = []
+        for begin in range(0, len(asked), QUERIES_AT_ONCE):
+            block = asked.slice(begin, QUERIES_AT_ONCE).combine_chunks()
+            ids, own = block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks(), width)
+            best, first = (_Best(ids, own, rotation, k) for _ in range(2))
             # Only the score to beat is kept: the pass itself finds these rows again.
-            first = _Best(best.ids, best.queries, rotation, k)
             first.visit(head["vec_id"].to_numpy(), _matrix(head["vector"].combine_chunks(), width))
             best.least = first.least
+            blocks.append(best)
         found = candidates.select("vec_id", "vector").mapInArrow(
-            _search(best, width), "query_id long, vec_id long, score long"
+            _search(blocks, width), "query_id long, vec_id long, score long"
         )
-        found.write.parquet(f"{folder}/found/block={number}")
-    found = spark.read.parquet(f"{folder}/found").drop("block")
+        found.write.parquet(f"{folder}/found/pass={number}")
+    found = spark.read.parquet(f"{folder}/found").drop("pass")
     place = F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id"))
     )
@@ -134,20 +146,23 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _search(best: _Best, width: int):
+def _search(blocks: list[_Best], width: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, len(batch) if len(best.ids) else 0, _SLICE):
+            for begin in range(0, len(batch) if blocks else 0, _SLICE):
                 part = batch.slice(begin, _SLICE)
-                best.visit(part["vec_id"].to_numpy(), _matrix(part["vector"], width))
-        query, place = np.nonzero(np.isfinite(best.scores))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(best.ids[query], pa.int64()),
-                pa.array(best.found[query, place], pa.int64()),
-                pa.array(best.scores[query, place].astype(np.int64)),
-            ],
-            ["query_id", "vec_id", "score"],
-        )
+                ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"], width)
+                for best in blocks:
+                    best.visit(ids, vectors)
+        for best in blocks:
+            query, place = np.nonzero(np.isfinite(best.scores))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(best.ids[query], pa.int64()),
+                    pa.array(best.found[query, place], pa.int64()),
+                    pa.array(best.scores[query, place].astype(np.int64)),
+                ],
+                ["query_id", "vec_id", "score"],
+            )
 
     return search

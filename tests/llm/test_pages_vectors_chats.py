@@ -54,9 +54,18 @@ def test_search_equals_brute_force(spark):
         others = [i for i in np.lexsort((np.arange(700), -scores[query])) if i != query][:5]
         expected += [(query, n, i, int(scores[query, i])) for n, i in enumerate(others, 1)]
     assert sorted(map(tuple, found)) == expected
+    in_passes = vector_search.top_inner_products(whole, F.col("vec_id") % 50 == 0, pass_bytes=1024)
+    assert sorted(map(tuple, in_passes.collect())) == expected
     assert vector_search.top_inner_products(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_repeated_id_asks_once_with_its_first_vector(spark):
+    rows = [(1, [5.0, 1.0]), (1, [2.0, 9.0]), (2, [3.0]), (3, [1.0, 4.0]), (3, [1.0, 4.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = vector_search.top_inner_products(table, F.col("vec_id") == 1).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 38), (1, 2, 3, 38), (1, 3, 2, 6)]
+
+
 def test_roles_of_marked_and_unmarked_turns():
     # An invented conversation.
     transcript = "Q: Is it on?\nA: Yes.\nIt has been on since noon.\n### Human\nThanks <|end|>\n[assistant] Any time."
