@@ -8,6 +8,10 @@ question mark, place after a blank line. The most probable path of roles
 
 The model is counted from labelled turns by a distributed aggregation and has
 less than a hundred numbers.
+
+A long transcript may come in parts. What a part does to the probabilities of a path
+is a small matrix, whatever its length, so parts are read side by side and only the
+matrices are followed in order; the roles are those of the transcript as a whole.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from curio.session import run_dir
+
 ROLES = ("system", "user", "assistant")
 #: Usual names of speakers, by role.
 SPEAKERS = {
@@ -55,6 +61,31 @@ def features(text: str, after_blank: bool) -> int:
     return size * 4 + 2 * text.rstrip().endswith("?") + after_blank
 
 
+def read_lines(transcript: str | None) -> tuple[list[tuple[str | None, int]], list[str]]:
+    """(marker, features) of each line that has text, and the texts, which keep the
+    blank lines after them. A marker alone on a line names the speaker of the next."""
+    own, texts, after_blank, heading = [], [], False, None
+    for line in (transcript or "").split("\n"):
+        if not line.strip():
+            after_blank = True
+            if texts:
+                texts[-1] += "\n"
+            continue
+        marker, text = read_line(line)
+        if marker is not None and not text:
+            heading = marker
+            continue
+        own.append((marker or heading, features(text, after_blank)))
+        texts.append(text)
+        after_blank, heading = False, None
+    return own, texts
+
+
+def _only(role: int) -> np.ndarray:
+    """Log-probabilities where `role` is certain."""
+    return np.where(np.arange(len(ROLES)) == role, 0.0, -np.inf)
+
+
 @dataclass
 class RoleModel:
     """Log-probabilities over ROLES: of the first turn, of the next turn's role by
@@ -67,49 +98,64 @@ class RoleModel:
     stays: np.ndarray = field(default_factory=lambda: np.log([0.5, 0.5, 0.7]))
     seen: np.ndarray = field(default_factory=lambda: np.log(np.full((3, 16), 1 / 16)))
 
-    def decode(self, lines: list[tuple[str | None, int]]) -> np.ndarray:
-        """The most probable role of each line, given its marker and features.
-        A marked line begins a turn; any other goes on or begins one."""
+    def _steps(self, lines: list[tuple[str | None, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each line: log-probabilities of its role by that of the line before, and
+        of what is seen of it by its role. A marked line begins a turn; any other goes
+        on or begins one."""
         turn = self.follows + np.log1p(-np.exp(self.stays))[:, None]
         unmarked = np.where(np.eye(len(ROLES), dtype=bool), self.stays[:, None], turn)
-        back = np.zeros((len(lines), len(ROLES)), np.int8)
-        score = self.first
         doubt = np.log((1 - MARKER_TRUST) / 2)
-        for i, (marker, feature) in enumerate(lines):
-            if i:
-                ways = score[:, None] + (unmarked if marker is None else turn)
+        for marker, feature in lines:
+            if marker is None:
+                yield unmarked, self.seen[:, feature]
+            else:
+                named = np.arange(len(ROLES)) == ROLES.index(marker)
+                yield turn, self.seen[:, feature] + np.where(named, np.log(MARKER_TRUST), doubt)
+
+    def decode(
+        self, lines: list[tuple[str | None, int]], before: int | None = None, after: int | None = None
+    ) -> np.ndarray:
+        """The most probable role of each line, given its marker and features; for a part
+        of a transcript, between the role `before` it and that of its last line, `after`."""
+        back = np.zeros((len(lines), len(ROLES)), np.int8)
+        score = self.first if before is None else _only(before)
+        for i, (change, seen) in enumerate(self._steps(lines)):
+            if i or before is not None:
+                ways = score[:, None] + change
                 back[i] = ways.argmax(axis=0)
                 score = ways.max(axis=0)
-            score = score + self.seen[:, feature]
-            if marker is not None:
-                named = np.arange(len(ROLES)) == ROLES.index(marker)
-                score = score + np.where(named, np.log(MARKER_TRUST), doubt)
+            score = score + seen
         path = np.zeros(len(lines), np.int8)
         if lines:
-            path[-1] = score.argmax()
+            path[-1] = score.argmax() if after is None else after
             for i in range(len(lines) - 1, 0, -1):
                 path[i - 1] = back[i, path[i]]
         return path
 
-    def turns(self, transcript: str | None) -> list[tuple[str, str]]:
+    def passage(self, lines: list[tuple[str | None, int]]) -> np.ndarray:
+        """Log-probability of the best path through `lines` from each role before them to
+        each role of the last line. A last row and column stand for no line yet."""
+        none_yet = len(ROLES)
+        through = np.full((none_yet + 1, none_yet + 1), -np.inf)
+        if not lines:
+            np.fill_diagonal(through, 0)
+            return through
+        scores = np.array([_only(role) for role in range(len(ROLES))])
+        start = None
+        for change, seen in self._steps(lines):
+            scores = (scores[:, :, None] + change).max(axis=1) + seen
+            start = (self.first if start is None else (start[:, None] + change).max(axis=0)) + seen
+        through[:none_yet, :none_yet], through[none_yet, :none_yet] = scores, start
+        return through
+
+    def turns(
+        self, transcript: str | None, before: int | None = None, after: int | None = None
+    ) -> list[tuple[str, str]]:
         """(role, text) of each turn. A marker always begins a turn; lines without
         one belong to the turn before unless the role changes."""
-        own, texts, after_blank, heading = [], [], False, None
-        for line in (transcript or "").split("\n"):
-            if not line.strip():
-                after_blank = True
-                if texts:
-                    texts[-1] += "\n"
-                continue
-            marker, text = read_line(line)
-            if marker is not None and not text:
-                heading = marker  # names the speaker of the next line
-                continue
-            own.append((marker or heading, features(text, after_blank)))
-            texts.append(text)
-            after_blank, heading = False, None
+        own, texts = read_lines(transcript)
         turns: list[tuple[str, list[str]]] = []
-        for (marker, _), text, state in zip(own, texts, self.decode(own)):
+        for (marker, _), text, state in zip(own, texts, self.decode(own, before, after)):
             role = ROLES[state]
             if marker is not None or not turns or turns[-1][0] != role:
                 turns.append((role, []))
@@ -171,16 +217,19 @@ def train_on(turns: DataFrame, span: int = 1000) -> RoleModel:
     )
 
 
-def parse_transcripts(transcript: Column, model: RoleModel) -> Column:
+def parse_transcripts(
+    transcript: Column, model: RoleModel, before: Column | None = None, after: Column | None = None
+) -> Column:
     """Struct (roles, chat) of each transcript: its turns' roles and canonical text.
-    A null or blank transcript has no turns."""
+    A null or blank transcript has no turns. `before` and `after` are, for a part of a
+    longer one, the numbers in ROLES that its path comes from and ends with, or null."""
 
     @F.arrow_udf(
         StructType([StructField("roles", ArrayType(StringType())), StructField("chat", StringType())])
     )
-    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for transcripts in batches:
-            turns = [model.turns(t.as_py()) for t in transcripts]
+    def parse(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            turns = [model.turns(*row) for row in zip(*(c.to_pylist() for c in columns))]
             yield pa.StructArray.from_arrays(
                 [
                     pa.array([[role for role, _ in t] for t in turns], pa.list_(pa.string())),
@@ -189,4 +238,61 @@ def parse_transcripts(transcript: Column, model: RoleModel) -> Column:
                 names=["roles", "chat"],
             )
 
-    return parse(transcript)
+    unknown = F.lit(None).cast("int")
+    return parse(transcript, unknown if before is None else before, unknown if after is None else after)
+
+
+def parse_in_parts(parts: DataFrame, model: RoleModel) -> DataFrame:
+    """`parts` (conv_id, part, transcript and any other columns) with `parsed`, the struct
+    of parse_transcripts, where the parts of a conversation are read as one transcript.
+
+    Parts follow each other by number, repeated ones as often as they occur; rows without
+    a conv_id are one conversation. Parts should be cut between turns: a turn that runs
+    over a cut is continued as a turn of the same role, and a marker alone at the end of
+    a part names no line. No task holds more of a conversation than one part's text, or
+    sixteen numbers for each of its parts."""
+    spark = parts.sparkSession
+    folder = run_dir(spark, "transcripts")
+    # Numbers that the stored rows keep, whichever task reads them again.
+    numbered = parts.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    numbered.write.parquet(f"{folder}/parts")
+    stored = spark.read.parquet(f"{folder}/parts")
+    own = stored.select("number", "row.conv_id", "row.part", "row.transcript")
+    several = own.groupBy("conv_id").agg(F.count("*").alias("parts")).where("parts > 1")
+    cut = own.join(several.select(F.col("conv_id").alias("long_id")), F.expr("conv_id <=> long_id"), "left_semi")
+
+    @F.arrow_udf("array<double>")
+    def passage(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for transcripts in batches:
+            found = [model.passage(read_lines(t.as_py())[0]).ravel() for t in transcripts]
+            yield pa.array(found, pa.list_(pa.float64()))
+
+    passages = cut.select("number", "conv_id", "part", passage("transcript").alias("passage"))
+    ends = passages.groupBy("conv_id").applyInArrow(_follow, "number long, before int, after int")
+    return stored.join(ends, "number", "left").select(
+        "row.*", parse_transcripts(F.col("row.transcript"), model, F.col("before"), F.col("after")).alias("parsed")
+    )
+
+
+def _follow(parts: pa.Table) -> pa.Table:
+    """The roles between which the best path through a conversation crosses each part."""
+    parts = parts.sort_by([("part", "ascending"), ("number", "ascending")])
+    states = len(ROLES) + 1
+    passages = parts["passage"].combine_chunks().flatten().to_numpy().reshape(-1, states, states)
+    score = np.where(np.arange(states) == len(ROLES), 0.0, -np.inf)
+    back = np.zeros((len(passages), states), np.int8)
+    for i, through in enumerate(passages):
+        ways = score[:, None] + through
+        back[i], score = ways.argmax(axis=0), ways.max(axis=0)
+    path = np.zeros(len(passages) + 1, np.int32)
+    path[-1] = score.argmax()
+    for i in range(len(passages), 0, -1):
+        path[i - 1] = back[i - 1, path[i]]
+    none_yet = path == len(ROLES)
+    return pa.table(
+        {
+            "number": parts["number"],
+            "before": pa.array(path[:-1], mask=none_yet[:-1]),
+            "after": pa.array(path[1:], mask=none_yet[1:]),
+        }
+    )

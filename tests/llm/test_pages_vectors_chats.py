@@ -1,4 +1,5 @@
 import hashlib
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -88,3 +89,41 @@ def test_model_learns_that_long_turns_are_answers(spark):
     rows = spark.createDataFrame([(transcript,), ("",), (None,)], "t string").select(parsed.alias("p")).collect()
     assert rows[0].p.roles == ["user", "assistant"] * 3
     assert rows[1].p.roles == rows[2].p.roles == []
+
+
+def test_best_path_equals_all_paths():
+    draw = np.random.default_rng(7)
+    model = chat_transcripts.RoleModel(seen=np.log(draw.dirichlet(np.ones(16), 3)))
+    for _ in range(20):
+        lines = [(draw.choice([None, None, "user", "assistant"]), int(draw.integers(16))) for _ in range(5)]
+        steps = list(model._steps(lines))
+
+        def probability(path):
+            score = model.first[path[0]] + steps[0][1][path[0]]
+            return score + sum(c[a, b] + seen[b] for (c, seen), a, b in zip(steps[1:], path, path[1:]))
+
+        best = max(product(range(3), repeat=5), key=probability)
+        assert np.isclose(probability(model.decode(lines)), probability(best))
+        assert np.isclose(model.passage(lines)[3, :3].max(), probability(best))
+
+
+def test_parts_are_read_as_one_transcript(spark):
+    # Invented lines: questions are short, answers long, few are marked.
+    draw = np.random.default_rng(3)
+    model = chat_transcripts.RoleModel(seen=np.log(draw.dirichlet(np.ones(16), 3)))
+    marks = ["", "", "", "Q: ", "A: "]
+    lines = [str(draw.choice(marks)) + "word " * int(draw.integers(1, 80)) for _ in range(60)]
+    whole = [role for role, text in model.turns("\n".join(lines)) for _ in text.split("\n")]
+    parts = [("long", n, "\n".join(lines[n * 6 : n * 6 + 6]), n) for n in range(10)]
+    parts += [("long", 10, None, 0), ("long", -1, "\n", 0), ("short", 0, "Q: x", 0), (None, None, None, None), (None, None, "A: x", 1)]
+    table = spark.createDataFrame(parts, "conv_id string, part int, transcript string, before int")
+    rows = chat_transcripts.parse_in_parts(table, model).collect()
+    assert sorted(map(str, (r[:4] for r in rows))) == sorted(map(str, parts))
+    found = []
+    for row in sorted((r for r in rows if r.conv_id == "long"), key=lambda r: r.part):
+        for turn in filter(None, row.parsed.chat.split("<|end|>\n")):
+            role, text = turn.removeprefix("<|").split("|>\n")
+            found += [role] * len(text.strip().split("\n"))
+    assert found == whole and len(set(whole)) > 1
+    assert {tuple(r.parsed.roles) for r in rows if r.conv_id is None} == {(), ("assistant",)}
+    assert chat_transcripts.parse_in_parts(table.limit(0), model).count() == 0
