@@ -7,7 +7,8 @@ sequence shrinks to the smallest permitted length that holds its contents.
 
 Pieces are dealt into shards of a bounded number of rows by a hash, and each
 shard is packed on its own: with many pieces to a shard, the room lost at its
-end is negligible.
+end is negligible. Repeated rows are counted first and their copies numbered, so
+that they are dealt like any others.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from curio.session import checkpointed
 #: per token, a fixed share speaks against very short ones.
 SEQUENCE_COSTS = {n: 128 + n + n * n / 32768 for n in (512, 1024, 2048, 4096)}
 SHARD_PIECES = 200_000
+#: Copies of one row that are written out at once.
+COPIES_AT_ONCE = 10_000
 
 
 def place(lengths: list[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
@@ -78,15 +81,21 @@ def pack(
         raise ValueError("sequences and separators need a length of at least 1")
     largest = max(costs)
     total = F.coalesce("n_tokens", F.lit(0)).cast("long") + separator_tokens
-    pieces = checkpointed(
-        docs.select("doc_id", total.alias("total"))
-        .select("doc_id", "total", F.explode(F.expr(f"sequence(0, (total - 1) div {largest})")).alias("piece"))
+    rows = docs.select("doc_id", total.alias("total")).groupBy("doc_id", "total").agg(F.count("*").alias("copies"))
+    rows = checkpointed(rows)
+    count = rows.agg(F.expr(f"sum(copies * ((total - 1) div {largest} + 1))")).first()[0] or 0
+    shards = max(1, -(-count // shard_pieces))
+    block = F.expr(f"explode(sequence(0, (copies - 1) div {COPIES_AT_ONCE}))").alias("block")
+    last = f"least(copies, (block + 1) * {COPIES_AT_ONCE}) - 1"
+    pieces = (
+        rows.select("*", block)
+        .select("doc_id", "total", F.expr(f"explode(sequence(block * {COPIES_AT_ONCE}, {last}))").alias("copy"))
+        .select("*", F.expr(f"explode(sequence(0, (total - 1) div {largest}))").alias("piece"))
         .select(
-            "doc_id", "piece", (F.col("piece") * largest).alias("start"),
+            "doc_id", "copy", "piece", (F.col("piece") * largest).alias("start"),
             F.least(F.lit(largest), F.col("total") - F.col("piece") * largest).alias("length"),
         )
     )
-    shards = max(1, -(-pieces.count() // shard_pieces))
     kind = dict(docs.dtypes)["doc_id"]
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -103,8 +112,8 @@ def pack(
             shard = shard.append_column(name, pa.array(values))
         return shard
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(
+    shard = F.pmod(F.xxhash64("doc_id", "copy", "piece", "length"), F.lit(shards))
+    return pieces.withColumn("shard", shard).drop("copy").groupBy("shard").applyInArrow(
         pack_shard,
         f"doc_id {kind}, piece long, start long, length long, "
         "sequence_id long, sequence_length int, position int",

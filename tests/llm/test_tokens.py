@@ -75,3 +75,36 @@ def test_packing_keeps_every_token_and_shrinks_sequences(spark):
 def test_a_piece_goes_where_it_leaves_the_least_room():
     numbers, offsets, sizes = packing.place([6, 5, 3, 2], {8: 8})
     assert (numbers, offsets, sizes) == ([0, 1, 1, 0], [0, 0, 5, 6], [8, 8])
+
+
+def test_packing_equals_a_search_through_all_open_sequences():
+    draw, costs = random.Random(2), {8: 10, 16: 17, 32: 40}
+    for _ in range(50):
+        lengths = sorted((draw.randint(1, 32) for _ in range(60)), reverse=True)
+        used, opened, touched, numbers = [], [], [], []
+        for i, length in enumerate(lengths):
+            fitting = [n for n in range(len(used)) if opened[n] - used[n] >= length]
+            if fitting:  # least room first, then the sequence that was filled last
+                number = min(fitting, key=lambda n: (opened[n] - used[n], -touched[n]))
+            else:
+                left, number = sum(lengths[i:]), len(used)
+                sizes = [n for n in costs if n >= length]
+                opened.append(min(sizes, key=lambda n: costs[n] / min(n, left)))
+                used.append(0)
+                touched.append(0)
+            used[number] += length
+            touched[number] = i
+            numbers.append(number)
+        found, _, shrunk = packing.place(lengths, costs)
+        assert found == numbers
+        assert shrunk == [min(n for n in costs if n >= u) for u in used]
+
+
+def test_repeated_rows_are_dealt_to_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "COPIES_AT_ONCE", 7)
+    docs = spark.createDataFrame([(None, 3)] * 1000 + [(1, 3)], "doc_id long, n_tokens int")
+    packed = packing.pack(docs, costs={16: 16}, shard_pieces=100).toPandas()
+    assert len(packed) == 1001 and packed.doc_id.notna().sum() == 1
+    shards = (packed.sequence_id // 2**32).value_counts()
+    assert len(shards) == 11 and shards.max() < 200
+    assert packing.pack(docs.limit(0)).count() == 0
