@@ -258,8 +258,12 @@ def parse_in_parts(parts: DataFrame, model: RoleModel) -> DataFrame:
     numbered.write.parquet(f"{folder}/parts")
     stored = spark.read.parquet(f"{folder}/parts")
     own = stored.select("number", "row.conv_id", "row.part", "row.transcript")
-    several = own.groupBy("conv_id").agg(F.count("*").alias("parts")).where("parts > 1")
-    cut = own.join(several.select(F.col("conv_id").alias("long_id")), F.expr("conv_id <=> long_id"), "left_semi")
+    several = own.groupBy(F.col("conv_id").alias("long_id")).agg(F.count("*").alias("parts")).where("parts > 1")
+    # Both tables that texts are joined with are stored, so that Spark knows their size
+    # and shuffles the texts only if they are large.
+    several.write.parquet(f"{folder}/several")
+    several = spark.read.parquet(f"{folder}/several")
+    cut = own.join(several, F.expr("conv_id <=> long_id"), "left_semi")
 
     @F.arrow_udf("array<double>")
     def passage(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -269,6 +273,8 @@ def parse_in_parts(parts: DataFrame, model: RoleModel) -> DataFrame:
 
     passages = cut.select("number", "conv_id", "part", passage("transcript").alias("passage"))
     ends = passages.groupBy("conv_id").applyInArrow(_follow, "number long, before int, after int")
+    ends.write.parquet(f"{folder}/ends")
+    ends = spark.read.parquet(f"{folder}/ends")
     return stored.join(ends, "number", "left").select(
         "row.*", parse_transcripts(F.col("row.transcript"), model, F.col("before"), F.col("after")).alias("parsed")
     )
