@@ -49,6 +49,16 @@ def checksum_files(
     return files.mapInArrow(digest, "path string, size long, checksum string")
 
 
+def dealt_by_file(rows: DataFrame, file_id: str = "file_id") -> DataFrame:
+    """`rows` dealt evenly to as many tasks as a shuffle has, the rows of a file to one.
+
+    For work on the files that short rows name: Spark sizes tasks by the bytes of their
+    rows, so a single task would get very many files."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # By the id itself, Spark would take over the few tasks of a join by it.
+    return rows.repartition(tasks, F.xxhash64(file_id))
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a path, and the path in it. Spark writes local files as
     file:/..., which names them unescaped; a path without a scheme is local too."""

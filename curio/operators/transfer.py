@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curio.functions import vocabulary as V
 from curio.functions.paths import url_host
 from curio.operators import cleaning, fetching
-from curio.operators.storage import CHUNK_BYTES, file_system
+from curio.operators.storage import CHUNK_BYTES, dealt_by_file, file_system
 
 
 @dataclass
@@ -145,16 +145,20 @@ def new_places(stored: DataFrame, files: DataFrame, projects: DataFrame, layout:
         F.col("id").alias("project_id"), "title", "download_repository_folder", "download_project_folder",
         "download_version_folder",
     )
-    named = files.select(F.col("id").alias("file_id"), "project_id", "file_name").join(folders, "project_id")
-    placed = cleaning.assign_storage_paths(named, root="", layout=layout).select(
-        "file_id", F.concat_ws("/", F.nullif("local_dir", F.lit("")), "local_filename").alias("place"),
+    # Only stored files are named.
+    named = stored.select("file_id", "path").join(
+        files.select(F.col("id").alias("file_id"), "project_id", "file_name"), "file_id"
+    )
+    placed = cleaning.assign_storage_paths(named.join(folders, "project_id"), root="", layout=layout).select(
+        "file_id", "path", F.concat_ws("/", F.nullif("local_dir", F.lit("")), "local_filename").alias("place"),
         F.col("local_dir").isNotNull().alias("allowed"),
     )
     sound = F.col("allowed") & ~F.exists(F.split("place", "/"), lambda s: s.isin(".", ".."))
-    places = stored.select("file_id", "path").join(placed.filter(sound), "file_id")
-    first = places.groupBy("place").agg(F.min("file_id").alias("file_id"))
+    # Spark keeps only the first files of a place before it shuffles them.
+    claim = F.rank().over(Window.partitionBy("place").orderBy("file_id"))
+    first = placed.filter(sound).withColumn("claim", claim).filter("claim = 1")
     target = F.concat(F.lit(root.rstrip("/") + "/"), "place")
-    moving = places.join(first, ["place", "file_id"]).filter(F.col("path") != target)
+    moving = first.filter(F.col("path") != target)
     return stored.join(moving.select("file_id", F.col("place").alias("new_path")), "file_id", "left")
 
 
@@ -167,32 +171,42 @@ def relocate_files(stored: DataFrame, files: DataFrame, projects: DataFrame, lay
     its files moved; a second run moves nothing."""
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = set()
         for batch in batches:
-            for row in batch.to_pylist():
-                path, place = row["path"], row["new_path"]
-                system, name = file_system(path)
-                if place is not None:
-                    target = f"{root.rstrip('/')}/{place}"
+            rows = batch.to_pylist()
+            for row in rows:
+                system, name = file_system(row["path"])
+                if row["new_path"] is not None:
+                    target = f"{root.rstrip('/')}/{row['new_path']}"
                     _, new_name = file_system(target)
-                    here, there = system.get_file_info([name, new_name])
-                    if there.type == fs.FileType.NotFound:
-                        system.create_dir(new_name.rsplit("/", 1)[0], recursive=True)
+                    if system.get_file_info(new_name).type == fs.FileType.NotFound:
+                        folder = new_name.rsplit("/", 1)[0]
+                        if folder not in made:
+                            system.create_dir(folder, recursive=True)
+                            made.add(folder)
                         system.move(name, new_name)
-                        path, name = target, new_name
-                    elif here.type == fs.FileType.NotFound:
-                        path, name = target, new_name
+                        row["path"], name = target, new_name
+                    elif system.get_file_info(name).type == fs.FileType.NotFound:
+                        row["path"], name = target, new_name
                     else:
-                        place = None
+                        row["new_path"] = None
                 size, digest = 0, hashlib.sha256()
                 with system.open_input_stream(name, compression=None) as stream:
                     while chunk := stream.read(CHUNK_BYTES):
                         size += len(chunk)
                         digest.update(chunk)
-                yield pa.RecordBatch.from_pydict(
-                    {"file_id": pa.array([row["file_id"]], pa.int64()), "path": pa.array([path], pa.string()),
-                     "new_path": pa.array([place], pa.string()), "size_bytes": pa.array([size], pa.int64()),
-                     "checksum_sha256": pa.array([digest.hexdigest()], pa.string())}
-                )
+                row |= {"size_bytes": size, "checksum_sha256": digest.hexdigest()}
+            yield pa.RecordBatch.from_pylist(rows, schema=RELOCATED_SCHEMA)
 
     placed = new_places(stored, files, projects, layout, root).select("file_id", "path", "new_path")
-    return placed.mapInArrow(move, "file_id long, path string, new_path string, size_bytes long, checksum_sha256 string")
+    return dealt_by_file(placed).mapInArrow(
+        move, "file_id long, path string, new_path string, size_bytes long, checksum_sha256 string"
+    )
+
+
+RELOCATED_SCHEMA = pa.schema(
+    [
+        ("file_id", pa.int64()), ("path", pa.string()), ("new_path", pa.string()), ("size_bytes", pa.int64()),
+        ("checksum_sha256", pa.string()),
+    ]
+)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zipfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,22 @@ def test_files_move_once_and_never_over_each_other(spark, tmp_path):
     assert not any(r.new_path for r in again.values())
 
 
+def test_many_tasks_move_the_files_of_a_few_short_rows(spark, tmp_path):
+    projects = spark.createDataFrame(
+        [(1, "T", "r", "p", None)],
+        "id long, title string, download_repository_folder string, download_project_folder string, download_version_folder string",
+    )
+    files = spark.range(60).select("id", F.lit(1).cast("long").alias("project_id"), F.concat(F.lit("f"), "id").alias("file_name"))
+    os.makedirs(tmp_path / "in")
+    for i in range(60):
+        (tmp_path / "in" / str(i)).write_text(f"text {i}")
+    stored = files.select(F.col("id").alias("file_id"), F.concat(F.lit(f"{tmp_path}/in/"), "id").alias("path")).coalesce(1)
+    moved = transfer.relocate_files(stored, files, projects, "{source_name}/{dataset_slug}/", f"{tmp_path}/new")
+    rows = moved.withColumn("task", F.spark_partition_id()).collect()
+    assert {r.new_path for r in rows} == {f"r/p/f{i}" for i in range(60)} and len(rows) == 60
+    assert max(Counter(r.task for r in rows).values()) < 30
+
+
 def test_a_layout_leaves_out_what_is_missing(spark):
     values = {"source_name": F.lit("s"), "dataset_slug": F.lit("d"), "version": F.lit(None).cast("string")}
     row = spark.range(1).select(
