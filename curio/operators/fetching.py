@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from curio.functions import vocabulary as V
 from curio.functions.paths import contains_any, has_dotdot_segment
 from curio.operators.downloads import failure_status
-from curio.operators.storage import CHUNK_BYTES, file_system
+from curio.operators.storage import CHUNK_BYTES, dealt_by_file, file_system
 
 MAX_ATTEMPTS = 4
 NO_ANSWER = "No answer"
@@ -75,10 +75,11 @@ def fetch_assets(queue: DataFrame, answers: DataFrame, root: str, max_attempts:
     asked = answers.join(wanted.select("file_id"), "file_id", "left_semi")
     ended = final_answers(asked, max_attempts)
     arrived = ended.filter(F.col("error_message").isNull()).select("file_id", "response_id")
+    # Short rows are joined first, so that bodies are shuffled for one join only.
+    places = arrived.join(wanted.select("file_id", "local_path"), "file_id")
     bodies = (
         answers.select("file_id", "response_id", "body")
-        .join(arrived, ["file_id", "response_id"])
-        .join(wanted.select("file_id", "local_path"), "file_id")
+        .join(places, ["file_id", "response_id"])
         .select("file_id", "local_path", F.unbase64(F.coalesce("body", F.lit(""))).alias("body"))
     )
     stored = store_bodies(bodies)
@@ -101,7 +102,7 @@ def judged(found: DataFrame) -> DataFrame:
 
 def store_bodies(bodies: DataFrame) -> DataFrame:
     """Write each `body` to its `local_path`; returns size, digest and archive members by file_id."""
-    return bodies.select("file_id", "local_path", "body").mapInArrow(_store, STORED_FIELDS)
+    return dealt_by_file(bodies.select("file_id", "local_path", "body")).mapInArrow(_store, STORED_FIELDS)
 
 
 def _store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +180,7 @@ def unpack_archives(fetched: DataFrame, expanded: DataFrame) -> DataFrame:
     lists = expanded.groupBy(F.col("archive_file_id").alias("file_id")).agg(
         F.collect_list(F.struct("member_id", "relative_path")).alias("targets")
     )
-    work = fetched.select("file_id", "local_path").join(lists, "file_id")
+    work = dealt_by_file(fetched.select("file_id", "local_path").join(lists, "file_id"))
     return work.select("file_id", "local_path", "targets").mapInArrow(_unpack, "file_id long, unpacked long")
 
 

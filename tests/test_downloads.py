@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import zipfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -52,6 +53,19 @@ def test_fetching_retries_transient_errors_only(spark, tmp_path):
     assert os.path.dirname(rows[5].local_path) == f"{tmp_path}/5"
 
 
+def test_many_tasks_store_and_unpack_the_files_of_a_few_short_rows(spark, tmp_path):
+    rows = [(i, f"{tmp_path}/{i}/a.zip", packed(x=f"text {i}")) for i in range(60)]
+    bodies = spark.createDataFrame(rows, "file_id long, local_path string, body binary").coalesce(1)
+    members = spark.range(60).select(
+        F.col("id").alias("archive_file_id"), F.lit(0).cast("long").alias("member_id"), F.lit("x").alias("relative_path")
+    )
+    for work in (fetching.store_bodies(bodies), fetching.unpack_archives(bodies, members.coalesce(1))):
+        done = work.withColumn("task", F.spark_partition_id()).collect()
+        assert sorted(r.file_id for r in done) == list(range(60))
+        assert max(Counter(r.task for r in done).values()) < 30
+    assert all((tmp_path / str(i) / "unpacked/x").read_text() == f"text {i}" for i in range(60))
+
+
 def test_a_second_run_requests_nothing_that_succeeded(spark, tmp_path):
     projects = spark.createDataFrame(
         [(1, "T", "r", "p", None), (2, "U", "r", "q", None)],
